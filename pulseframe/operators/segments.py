@@ -45,13 +45,16 @@ def window_completeness(samples: DataFrame, rates: DataFrame, seconds: int = WIN
 
 
 def lead_segments(samples: DataFrame, seconds: int = WINDOW_SECONDS, min_samples: int = MIN_SAMPLES,
-                  leads=LEADS) -> DataFrame:
+                  leads=LEADS, clock: str = "time") -> DataFrame:
     """One row per (signame, window_start, lead) with ``n`` and the lead's ``signal``.
 
-    Windows with fewer than ``min_samples`` rows give no segment.
+    Windows are cut on ``clock`` (sample time by default, or arrival time);
+    values are always ordered by sample time, ties by id. Windows with fewer
+    than ``min_samples`` rows give no segment.
     """
     rows = F.struct("time", "id", *leads) if "id" in samples.columns else F.struct("time", *leads)
-    grouped = (with_window(samples, seconds).groupBy("signame", "window_start")
+    windowed = samples.withColumn("window_start", bucket_start(clock, seconds))
+    grouped = (windowed.groupBy("signame", "window_start")
                .agg(F.count(F.lit(1)).cast("int").alias("n"), F.sort_array(F.collect_list(rows)).alias("_pf_rows"))
                .where(F.col("n") >= min_samples))
     per_lead = F.array(*[F.struct(F.lit(i).alias("lead"),
