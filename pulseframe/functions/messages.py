@@ -9,7 +9,7 @@ rule gives the reject reason, in the order of ``REJECT_REASONS``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MESSAGE_FIELDS = 5
@@ -27,9 +27,12 @@ EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 MAX_DOUBLE = 1.7976931348623157e308
 
 
+SPACE_CHARS = " \t\r\n\f\u000b"
+
+
 def strip_space(c: Column) -> Column:
     """Remove surrounding white space, carriage returns included."""
-    return F.regexp_replace(c, EDGE_SPACE_PATTERN, "")
+    return F.btrim(c, F.lit(SPACE_CHARS))
 
 
 def finite_number(text: Column) -> Column:
@@ -44,24 +47,40 @@ def wire_time(text: Column) -> Column:
     return F.when(text.rlike(WIRE_TIME_PATTERN), text.try_cast("timestamp"))
 
 
-def message_fields(value: str | Column = "value") -> dict[str, Column]:
-    """Parsed fields and the reject reason (null when valid) of a message."""
-    v = F.col(value) if isinstance(value, str) else value
-    parts = F.split(v, ",", -1)
-    signame = F.get(parts, 0)
-    time = wire_time(F.get(parts, 1))
-    leads = [finite_number(strip_space(F.get(parts, i))) for i in (2, 3, 4)]
-    key_len = F.length(signame)
+def with_message_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add parsed signame, time, ecg1..3 (null when invalid) and ``reason``.
+
+    Parsing runs in stages (split, field texts, typed fields, reason) so
+    every field is split, matched and cast once per message.
+    """
+    v = F.col(value)
+    parts = df.withColumn("_pf_parts", F.split(v, ",", -1))
+    texts = parts.withColumns({
+        "_pf_n": F.size("_pf_parts"),
+        "_pf_key": F.get(F.col("_pf_parts"), 0),
+        "_pf_t": F.get(F.col("_pf_parts"), 1),
+        **{f"_pf_l{i}": strip_space(F.get(F.col("_pf_parts"), i + 1)) for i in (1, 2, 3)},
+    })
+    typed = texts.withColumns({
+        "_pf_time": wire_time(F.col("_pf_t")),
+        **{f"_pf_v{i}": finite_number(F.col(f"_pf_l{i}")) for i in (1, 2, 3)},
+        "_pf_keylen": F.length("_pf_key"),
+    })
     reason = (
         F.when(v.isNull(), F.lit("null"))
-        .when(F.size(parts) != MESSAGE_FIELDS, F.lit("field_count"))
-        .when((key_len < 1) | (key_len > MAX_SIGNAME_CHARS), F.lit("key"))
-        .when(time.isNull(), F.lit("time"))
-        .when(leads[0].isNull() | leads[1].isNull() | leads[2].isNull(), F.lit("lead"))
+        .when(F.col("_pf_n") != MESSAGE_FIELDS, F.lit("field_count"))
+        .when((F.col("_pf_keylen") < 1) | (F.col("_pf_keylen") > MAX_SIGNAME_CHARS), F.lit("key"))
+        .when(F.col("_pf_time").isNull(), F.lit("time"))
+        .when(F.col("_pf_v1").isNull() | F.col("_pf_v2").isNull() | F.col("_pf_v3").isNull(), F.lit("lead"))
     )
-    valid = reason.isNull()
-    out = {"signame": F.when(valid, signame), "time": F.when(valid, time)}
-    for name, lead in zip(LEAD_COLUMNS, leads):
-        out[name] = F.when(valid, lead)
-    out["reason"] = reason
-    return out
+    judged = typed.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    out = judged.withColumns({
+        "signame": F.when(valid, F.col("_pf_key")),
+        "time": F.when(valid, F.col("_pf_time")),
+        **{name: F.when(valid, F.col(f"_pf_v{i}")) for i, name in enumerate(LEAD_COLUMNS, start=1)},
+    })
+    temps = ["_pf_parts", "_pf_n", "_pf_key", "_pf_t", "_pf_l1", "_pf_l2", "_pf_l3",
+             "_pf_time", "_pf_v1", "_pf_v2", "_pf_v3", "_pf_keylen"]
+    return out.drop(*temps).select(*[c for c in df.columns if c not in ("signame", "time", *LEAD_COLUMNS, "reason")],
+                                   "signame", "time", *LEAD_COLUMNS, "reason")

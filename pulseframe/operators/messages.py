@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.functions.messages import LEAD_COLUMNS, message_fields
+from pulseframe.functions.messages import LEAD_COLUMNS, with_message_fields
 from pulseframe.functions.timecols import MICROS_PER_SECOND, micros, millis_between, utc_text
 
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
@@ -27,8 +27,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def classify_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add parsed signame, time, ecg1..3 (null when invalid) and ``reason``."""
-    fields = message_fields(value)
-    return messages.select("*", *[c.alias(n) for n, c in fields.items()])
+    return with_message_fields(messages, value)
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
