@@ -20,7 +20,11 @@ UTC_SUFFIX = "+00:00"
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset)."""
+    """One row per (topic, partition, offset).
+
+    Rows sharing that key are identical copies. Grouping is on the key only
+    (values are carried, never grouped on, so a lead of -0.0 keeps its sign).
+    """
     keys = [c for c in MESSAGE_KEY if c in messages.columns]
     return messages.dropDuplicates(keys)
 
@@ -30,26 +34,62 @@ def classify_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     return with_message_fields(messages, value)
 
 
+PARSED_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "broker_time", "signame", "time", *LEAD_COLUMNS)
+
+
+def rows_where(df: DataFrame, cond: Column, cols) -> DataFrame:
+    """Rows meeting ``cond`` projected to ``cols``, through a generator.
+
+    A plain filter on a parsed column would be pushed below the parsing
+    projections with the parser inlined into its condition, so every
+    message would be parsed twice; a generator is not crossed by predicate
+    push-down, so parsing runs once.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))))
+
+
+def valid_rows(classified: DataFrame, cols=PARSED_COLUMNS) -> DataFrame:
+    return rows_where(classified, F.col("reason").isNull(), cols)
+
+
+def reject_rows(classified: DataFrame, cols) -> DataFrame:
+    return rows_where(classified, F.col("reason").isNotNull(), cols)
+
+
+def parsed_messages(messages: DataFrame) -> DataFrame:
+    """Valid messages with parsed columns, copies not removed.
+
+    For results that keep one message per sample key (or only distinct
+    patients), copies change nothing and removing them would cost a shuffle.
+    """
+    return valid_rows(classify_messages(messages))
+
+
 def valid_messages(messages: DataFrame) -> DataFrame:
-    """Deduplicated messages that pass validation, with parsed columns."""
-    return classify_messages(distinct_messages(messages)).where(F.col("reason").isNull()).drop("reason")
+    """Valid messages, one per (topic, partition, offset), with parsed columns.
+
+    Messages are parsed before copies are removed, so the shuffle carries
+    the narrow parsed row rather than the raw text.
+    """
+    return distinct_messages(valid_rows(classify_messages(messages)))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Deduplicated invalid messages with the raw value and the first failing rule."""
-    classified = classify_messages(distinct_messages(messages))
-    return classified.where(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", F.col("value").alias("raw"), "reason")
+    """Invalid messages, one per (topic, partition, offset), with the raw value and first failing rule."""
+    classified = classify_messages(messages).withColumnRenamed("value", "raw")
+    return distinct_messages(reject_rows(classified, ("topic", "kafka_partition", "kafka_offset", "raw", "reason",
+                                                      "broker_time")))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
+    """Valid messages as (partition, offset, broker_time, signame, time, ecg1..3)."""
     return valid_messages(messages).select(
         "kafka_partition", "kafka_offset", "broker_time", "signame", "time", *LEAD_COLUMNS)
 
 
 def reject_summary(messages: DataFrame) -> DataFrame:
     """Rejected messages per reason with the span of their arrival times."""
-    classified = classify_messages(distinct_messages(messages)).where(F.col("reason").isNotNull())
+    classified = rejected_messages(messages)
     return classified.groupBy("reason").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("broker_time").alias("first_arrival"),

@@ -62,7 +62,7 @@ def heart_rates_drop_mask(spark: SparkSession, base: str) -> DataFrame:
 
 def arrival_window_heart_rates(spark: SparkSession, base: str) -> DataFrame:
     """Per-lead rates over 60 s windows of broker arrival time, from the topic."""
-    valid = msg.valid_messages(read_table(spark, base, MESSAGES))
+    valid = msg.parsed_messages(read_table(spark, base, MESSAGES))
     first = valid.groupBy("signame", "time").agg(
         F.min_by(F.struct("broker_time", "ecg1", "ecg2", "ecg3"),
                  F.struct("broker_time", "kafka_partition", "kafka_offset")).alias("_pf_m"))

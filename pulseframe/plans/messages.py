@@ -66,7 +66,7 @@ PARSE_MESSAGES_SQL = CLASSIFIED_MESSAGES_SQL + "\nSELECT * FROM valid"
 
 def validate_messages(spark: SparkSession, base: str) -> DataFrame:
     """Every malformed message with the first rule it breaks, for quarantine."""
-    return msg.rejected_messages(_messages(spark, base))
+    return msg.rejected_messages(_messages(spark, base)).select("kafka_partition", "kafka_offset", "raw", "reason")
 
 
 VALIDATE_MESSAGES_SQL = CLASSIFIED_MESSAGES_SQL + """
@@ -127,7 +127,7 @@ WHERE signame IN (SELECT signame FROM listed)"""
 
 def new_samples_time_key(spark: SparkSession, base: str) -> DataFrame:
     """Messages a store keyed on sample time alone would accept."""
-    valid = msg.valid_messages(_messages(spark, base))
+    valid = msg.parsed_messages(_messages(spark, base))
     return msg.new_samples(valid, read_table(spark, base, SAMPLES), key=("time",))
 
 
@@ -142,7 +142,7 @@ WHERE time NOT IN (SELECT time FROM stored_samples)"""
 def patients_without_metadata(spark: SparkSession, base: str) -> DataFrame:
     """Patients with samples or valid messages but no usable sampling rate."""
     stored = read_table(spark, base, SAMPLES).select("signame").distinct().withColumn("in_store", F.lit(True))
-    sent = (msg.valid_messages(_messages(spark, base)).select("signame").distinct()
+    sent = (msg.parsed_messages(_messages(spark, base)).select("signame").distinct()
             .withColumn("in_messages", F.lit(True)))
     rates = broadcast_if_small(sampling_rates(read_table(spark, base, METADATA_DOCS)).select("signame"))
     patients = stored.join(sent, "signame", "full").select(

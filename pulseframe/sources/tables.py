@@ -25,6 +25,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data; their scans feed CPU-heavy parsing and grouping.
+GROWING = (MESSAGES, SAMPLES, RATES, SIGNAL_LINES)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an under-partitioned scan over the session's parallelism.
+
+    A scan of few large row groups yields fewer tasks than cores; spreading
+    it lets the per-row work before the first shuffle run on every core. A
+    scan that already has enough partitions is left untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one stored table (samples, rates, messages, record files)."""
-    return spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(base, name))
+    return spread(df) if name in GROWING else df

@@ -29,7 +29,7 @@ LEADS = ("ecg1", "ecg2", "ecg3")
 def closed_windows(messages: DataFrame, seconds: int = 60, lateness: str = "10 seconds",
                    clock: str = "event") -> DataFrame:
     """Streaming aggregation: one row per closed (signame, window) with its samples."""
-    valid = msg.classify_messages(messages).where(F.col("reason").isNull())
+    valid = msg.valid_rows(msg.classify_messages(messages))
     timeline = "time" if clock == "event" else "broker_time"
     rows = F.struct("time", "broker_time", "kafka_partition", "kafka_offset", *LEADS)
     return (valid.withWatermark(timeline, lateness)

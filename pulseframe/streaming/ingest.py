@@ -1,9 +1,10 @@
 """Continuous ingestion: topic -> validate -> insert-if-absent into the store.
 
 Each micro-batch
-1. drops copies of a message (same topic, partition, offset),
-2. validates and parses every message; rejects go to the quarantine table
-   with their raw value, reason and batch id,
+1. validates and parses every message; rejects go (once per topic,
+   partition and offset) to the quarantine table with their raw value,
+   reason and batch id,
+2. (copies of a message share its sample key and collapse in step 3),
 3. keeps the earliest message per (signame, time) by (broker_time,
    partition, offset),
 4. removes keys already stored (looking only at the chunks it touches),
@@ -36,13 +37,14 @@ class IngestSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = msg.classify_messages(msg.distinct_messages(batch)).persist()
+        classified = msg.classify_messages(batch).persist()
         try:
-            rejects = classified.where(F.col("reason").isNotNull()).select(
-                "topic", "kafka_partition", "kafka_offset", "broker_time",
-                F.col("value").alias("raw"), "reason", F.lit(batch_id).alias("batch_id"))
+            rejects = msg.distinct_messages(msg.reject_rows(
+                classified.withColumnRenamed("value", "raw"),
+                ("topic", "kafka_partition", "kafka_offset", "broker_time", "raw", "reason"))
+            ).withColumn("batch_id", F.lit(batch_id).cast("long"))
             rejects.write.mode("append").parquet(self.quarantine_path)
-            valid = classified.where(F.col("reason").isNull())
+            valid = msg.valid_rows(classified)
             first = msg.first_per_key(valid, ("signame", "time")).persist()
             chunks = [r.c for r in first.select(bucket_index("time", CHUNK_SECONDS).alias("c")).distinct().collect()]
             if not chunks:

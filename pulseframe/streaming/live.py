@@ -55,7 +55,7 @@ def sample_count_updates(messages: DataFrame, seconds: int = 10, lateness: str =
     Copies and re-sent values share (signame, time) and count once; the
     de-duplication state is bounded by the watermark on sample time.
     """
-    parsed = msg.classify_messages(messages).where(F.col("reason").isNull()).select("signame", "time")
+    parsed = msg.valid_rows(msg.classify_messages(messages), ("signame", "time"))
     keys = parsed.withWatermark("time", lateness).dropDuplicates(["signame", "time"])
     return (keys.withColumn("window_start", bucket_start("time", seconds))
             .groupBy("signame", "window_start").agg(F.count(F.lit(1)).alias("samples")))
@@ -86,14 +86,13 @@ class PreviewSink:
 def preview_stream(messages: DataFrame, sink: PreviewSink, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Parsed messages of each micro-batch, first ``n`` printed (the console view)."""
-    parsed = msg.classify_messages(messages).where(F.col("reason").isNull()).select(
-        "kafka_partition", "kafka_offset", "broker_time", "signame", "time", "ecg1", "ecg2", "ecg3")
+    parsed = msg.valid_rows(msg.classify_messages(messages), (
+        "kafka_partition", "kafka_offset", "broker_time", "signame", "time", "ecg1", "ecg2", "ecg3"))
     return (parsed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
 
 
 def console_preview(messages: DataFrame, n: int = 10) -> StreamingQuery:
     """The plain console sink variant for interactive use."""
-    parsed = msg.classify_messages(messages).where(F.col("reason").isNull()).select(
-        "signame", "time", "ecg1", "ecg2", "ecg3")
+    parsed = msg.valid_rows(msg.classify_messages(messages), ("signame", "time", "ecg1", "ecg2", "ecg3"))
     return parsed.writeStream.format("console").option("numRows", n).option("truncate", False).start()
