@@ -133,3 +133,40 @@ def test_manifest_names(spark):
     # Invented manifest lines with blanks, spaces, CRs and repeats.
     lines = spark.createDataFrame([(" m1 ",), ("m1\r",), ("",), ("  ",), ("M1",), ("m2",)], "line string")
     assert sorted(r.signame for r in rec.manifest_names(lines).collect()) == ["M1", "m1", "m2"]
+
+
+def _lines(spark, rows):
+    return spark.createDataFrame(rows, "file_path string, line_no long, line string")
+
+
+def test_matrix_and_csv_layouts(spark):
+    # Invented signal files: a 4-channel matrix file with a cut-off last line, blank
+    # line and CRLF endings, and a CSV file with a bad time and a short line.
+    v = "0.11200000000000000177635683940025"
+    rows = [
+        ("records/mx_signals.txt", 1, f"{v} -0.5 1e-3 80.25\r"),
+        ("records/mx_signals.txt", 2, f"{v} nan 0.2 81.0\r"),
+        ("records/mx_signals.txt", 3, "   \r"),
+        ("records/mx_signals.txt", 4, f"{v} 0.3 0.2 82.0"),
+        ("records/mx_signals.txt", 5, "0.1 0.2"),
+        ("records/cs_signals.txt", 1, "2024-03-04 00:00:00.004,0.1,0.2,0.3\r"),
+        ("records/cs_signals.txt", 2, "not a time,0.1,0.2,0.3"),
+        ("records/cs_signals.txt", 3, "2024-03-04 00:00:00.012,0.1,0.2"),
+        ("records/cs_signals.txt", 4, "2024-03-04 00:00:01,0.4,-0,5"),
+    ]
+    parsed = {(r.signame, r.idx): r for r in rec.parse_signal_lines(_lines(spark, rows)).collect()}
+    assert sorted(parsed) == [("cs", 0), ("cs", 3), ("mx", 0), ("mx", 3)]
+    assert parsed[("mx", 0)].time is None and parsed[("mx", 0)].channels == [0.112, -0.5, 0.001, 80.25]
+    assert parsed[("cs", 0)].time.microsecond == 4000 and parsed[("cs", 3)].channels == [0.4, -0.0, 5.0]
+
+    headers = spark.createDataFrame([("mx", 250.0), ("cs", 250.0)], "signame string, fs double")
+    start = 1_709_510_400_000_000
+    stamped = {r.idx: r.time for r in rec.restamp_sample_clock(_lines(spark, rows), headers, start).collect()}
+    assert sorted(stamped) == [0, 1, 3, 4]
+    assert (stamped[0].second, stamped[0].microsecond) == (0, 4000)
+    assert stamped[4].microsecond == 20000
+
+    samples = {(r.signame, r.time.microsecond) for r in rec.file_samples(_lines(spark, rows), headers, start).collect()}
+    assert samples == {("mx", 4000), ("mx", 16000), ("cs", 4000), ("cs", 0)}
+    no_header = rec.file_samples(_lines(spark, rows), headers.where("signame = 'cs'"), start)
+    assert {r.signame for r in no_header.collect()} == {"cs"}
