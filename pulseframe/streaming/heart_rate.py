@@ -43,9 +43,13 @@ def segments_of(windows: DataFrame, min_samples: int = 4) -> DataFrame:
     ordered = windows.select("signame", "window_start", F.array_sort(F.transform("rows", lambda r: F.struct(
         r["time"].alias("time"), r["broker_time"].alias("b"), r["kafka_partition"].alias("p"),
         r["kafka_offset"].alias("o"), *[r[c].alias(c) for c in LEADS]))).alias("_pf_sorted"))
-    # The sorted array is a column here, so the lambda below reads it without recomputing it.
-    firsts = ordered.select("signame", "window_start", F.filter(F.transform(
-        "_pf_sorted", lambda r, i: F.when((i == 0) | (r["time"] != F.get(F.col("_pf_sorted"), i - 1)["time"]), r)),
+    # Keep the first message of each sample time: compare with the previous
+    # element's time through zip_with, so no array is indexed inside a lambda.
+    times = F.transform("_pf_sorted", lambda r: r["time"])
+    previous = F.concat(F.array(F.lit(None).cast("timestamp")),
+                        F.slice(times, 1, F.greatest(F.size("_pf_sorted") - 1, F.lit(0))))
+    firsts = ordered.select("signame", "window_start", F.filter(F.zip_with(
+        "_pf_sorted", previous, lambda r, t: F.when(t.isNull() | (r["time"] != t), r)),
         lambda r: r.isNotNull()).alias("_pf_rows"))
     base = firsts.where(F.size("_pf_rows") >= min_samples)
     per_lead = F.array(*[F.struct(F.lit(i).alias("lead"), F.col("_pf_rows").getField(c).alias("signal"))
