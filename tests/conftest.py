@@ -24,3 +24,9 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")

@@ -24,6 +24,11 @@ def test_matches_sql(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sql, sf_small)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_tables(spark, odd_tables, job, sql):
+    assert_same_rows(job(spark, odd_tables), sql, odd_tables)
+
+
 def _messages(spark, values):
     rows = [("ecg-samples", 0, i, f"2024-03-04 00:00:{i:02d}", None, v) for i, v in enumerate(values)]
     return (spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, "

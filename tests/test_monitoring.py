@@ -27,3 +27,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sql, sf_small)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_tables(spark, odd_tables, job, sql):
+    assert_same_rows(job(spark, odd_tables), sql, odd_tables)
