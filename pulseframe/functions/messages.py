@@ -73,9 +73,9 @@ def with_message_fields(df: DataFrame, value: str = "value") -> DataFrame:
         .when(F.col("_pf_time").isNull(), F.lit("time"))
         .when(F.col("_pf_v1").isNull() | F.col("_pf_v2").isNull() | F.col("_pf_v3").isNull(), F.lit("lead"))
     )
-    judged = typed.withColumn("reason", reason)
+    with_reason = typed.withColumn("reason", reason)
     valid = F.col("reason").isNull()
-    out = judged.withColumns({
+    out = with_reason.withColumns({
         "signame": F.when(valid, F.col("_pf_key")),
         "time": F.when(valid, F.col("_pf_time")),
         **{name: F.when(valid, F.col(f"_pf_v{i}")) for i, name in enumerate(LEAD_COLUMNS, start=1)},
