@@ -9,7 +9,8 @@ Each micro-batch
    partition, offset),
 4. removes keys already stored (looking only at the chunks it touches),
 5. tags rows with the batch number (batch id + 1) and fresh ids above the
-   store's largest id, and appends them partitioned by 1-minute chunk.
+   store's largest id (read once per run, then carried from batch to batch),
+   and appends them partitioned by 1-minute chunk.
 
 A batch replayed after a failure finds its keys stored and adds nothing;
 progress is kept in the checkpoint location. Late rows are stored like any
@@ -34,6 +35,8 @@ from pulseframe.streaming.store import CHUNK_SECONDS, SAMPLE_COLUMNS, SampleStor
 class IngestSink:
     store: SampleStore
     quarantine_path: str
+    # Largest id handed out so far; read from the store once per query run.
+    high_water: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -53,12 +56,15 @@ class IngestSink:
             stored = self.store.keys_in_chunks(spark, chunks)
             new = first.join(stored, ["signame", "time"], "left_anti")
             numbered = with_position(new, ["signame", "time"], name="_pf_pos")
-            base_id = self.store.max_id(spark)
+            if self.high_water is None:
+                self.high_water = self.store.max_id(spark)
+            base_id = self.high_water
             rows = numbered.select(
                 (F.lit(base_id) + F.col("_pf_pos")).alias("id"),
                 F.lit(batch_id + 1).cast("long").alias("batchnum"),
                 "signame", "time", "ecg1", "ecg2", "ecg3")
             self.store.append(rows.select(*SAMPLE_COLUMNS))
+            self.high_water = base_id + numbered.count()
             first.unpersist()
         finally:
             classified.unpersist()
