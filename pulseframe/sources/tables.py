@@ -36,10 +36,13 @@ def spread(df: DataFrame) -> DataFrame:
     it lets the per-row work before the first shuffle run on every core. A
     scan that already has enough partitions is left untouched.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
