@@ -4,8 +4,9 @@ Each set is listed under its first shingles in hash order, as many as two sets
 of the wanted similarity cannot both miss. Lists are sorted by set size, and a
 set skips the rest of a list once the sizes there are too far apart. What is
 left is compared by marks, the numbers of shingles in 64 ranges of hashes, whose
-difference is never larger than that of the sets. No pair that is similar
-enough gets lost on the way, and those that remain are counted exactly.
+difference is never larger than that of the sets, and then by marks of 1024
+ranges. No pair that is similar enough gets lost on the way, and those that
+remain are counted exactly.
 
 Answers are derived from those of similar sets. Equal sets are looked up once.
 Each set is first linked to the one most like it in each list; the sets joined by
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from pulseframe.llm.components import components
 from pulseframe.llm.texts import mix, shingle_hashes, slices, word_hashes
+from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.session import shared_dir
 
-_RANGES = 64
+_RANGES, _FINE_RANGES = 64, 1024
 #: List entries that are compared at once; a longer list is taken whole.
 _ENTRIES = 50_000
 
@@ -39,12 +41,18 @@ def _sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
             yield np.unique(own)
 
 
+def _marks(own: np.ndarray, ranges: int) -> bytes:
+    """Number of shingles in each range of hashes, up to 255."""
+    width = np.uint64(65 - ranges.bit_length())
+    return np.minimum(np.bincount((own >> width).astype(np.int64), minlength=ranges), 255).astype(np.uint8).tobytes()
+
+
 def _described(docs: DataFrame, size: int) -> DataFrame:
     """Size, marks and a 128-bit hash of each document's set."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(len(s), *np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).view(np.int64).tolist(),
-                     np.minimum(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=_RANGES), 255).astype(np.uint8).tobytes()) for s in _sets(batch["text"], size)]
+                     _marks(s, _RANGES)) for s in _sets(batch["text"], size)]
             yield pd.DataFrame(rows, columns=["n", "key_a", "key_b", "marks"]).assign(doc=batch["doc"].to_numpy())
 
     return docs.mapInPandas(describe, "doc long, n long, key_a long, key_b long, marks binary")
@@ -121,9 +129,17 @@ def _candidates(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, counted exactly."""
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, _FINE_RANGES).astype(np.int16) for c in ("marks_a", "marks_b"))
+            far = np.abs(a - b).sum(1, dtype=np.int64)
+            yield batch.loc[(100 + percent) * far <= (100 - percent) * (batch["n_a"] + batch["n_b"]), ["a", "b"]]
+
+    one, other = (sets.select(F.col("doc").alias(c), F.size("shingles").alias(f"n_{c}"), F.col("marks").alias(f"marks_{c}")) for c in "ab")
+    left = pairs.join(one, "a").join(other, "b").mapInPandas(near, "a long, b long")
     one, other = (sets.select(F.col("doc").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(one, "a").join(other, "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    return left.join(one, "a").join(other, "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -143,16 +159,18 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "tex
     entries = _listed(texts, shingle_words, percent).join(firsts, "doc").checkpoint()
 
     near = _candidates(entries.withColumn("label", F.col("doc")), percent, nearest=True).checkpoint()
-    wanted = near.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    wanted = broadcast_if_small(near.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
 
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc": batch["doc"], "shingles": [s.view(np.int64) for s in _sets(batch["text"], shingle_words)]})
+            found = list(_sets(batch["text"], shingle_words))
+            yield pd.DataFrame({"doc": batch["doc"], "shingles": [s.view(np.int64) for s in found], "marks": [_marks(s, _FINE_RANGES) for s in found]})
 
-    sets = texts.join(wanted, "doc").mapInPandas(as_sets, "doc long, shingles array<long>").checkpoint()
+    sets = texts.join(wanted, "doc").mapInPandas(as_sets, "doc long, shingles array<long>, marks binary").checkpoint()
     links = _similar(near, sets, percent).checkpoint()
     labels = components(links)
-    labelled = entries.join(labels, entries.doc == labels.node, "left").withColumn("label", F.coalesce("component", "doc"))
+    classed = wanted.join(labels, wanted.doc == labels.node, "left").select("doc", F.coalesce("component", "doc").alias("label"))
+    labelled = entries.join(classed, "doc")
     more = _similar(_candidates(labelled, percent, nearest=False), sets, percent).checkpoint()
     if not more.isEmpty():
         labels = components(links.union(more))
