@@ -84,6 +84,8 @@ def _contexts(symbols: np.ndarray, n: int, order: int = ORDER) -> np.ndarray:
 
 def train(texts: Mapping[str, Sequence[str]]) -> LanguageModel:
     """Context trees of the given languages' texts."""
+    if not texts:
+        return LanguageModel([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     languages = sorted(texts)
     seen = np.zeros(256, bool)
     for own in texts.values():
