@@ -41,11 +41,11 @@ def ingest_sample_stream(spark: SparkSession, base: str, work: str | None = None
 
 
 def stream_sample_counts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Distinct valid samples per patient and 10 s window, kept by a streaming aggregation."""
+    """Distinct valid samples per patient and 10 s window, updated as messages arrive."""
     work = work or scratch_path(spark, "counts")
-    sink = live.UpsertLog(f"{work}/updates")
+    sink = live.SampleCounts(work)
     live.sample_count_stream(_topic(spark, base), sink, f"{work}/checkpoint", trigger=ONCE).awaitTermination()
-    return sink.current(spark, ["signame", "window_start"]).select("signame", "window_start", "samples")
+    return sink.current(spark)
 
 
 def live_latest_hr(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseframe.functions.rates import RATE_COLUMNS, average_hr
-from pulseframe.functions.timecols import bucket_start
+from pulseframe.functions.timecols import bucket_index, bucket_start
 from pulseframe.operators import messages as msg
 
 
@@ -49,22 +49,38 @@ def latest_hr_stream(rates: DataFrame, sink: UpsertLog, checkpoint: str,
             .start())
 
 
-def sample_count_updates(messages: DataFrame, seconds: int = 10, lateness: str = "30 minutes") -> DataFrame:
-    """Distinct valid sample times per patient and tumbling window of sample time.
+class SampleCounts:
+    """foreachBatch sink that keeps distinct sample times and recounts the windows a batch touches.
 
-    Copies and re-sent values share (signame, time) and count once; the
-    de-duplication state is bounded by the watermark on sample time.
+    Every (patient, time) is appended to a table of keys by day, however late it
+    is. Counts are of distinct keys, so replaying a batch changes nothing.
     """
-    parsed = msg.valid_rows(msg.classify_messages(messages), ("signame", "time"))
-    keys = parsed.withWatermark("time", lateness).dropDuplicates(["signame", "time"])
-    return (keys.withColumn("window_start", bucket_start("time", seconds))
-            .groupBy("signame", "window_start").agg(F.count(F.lit(1)).alias("samples")))
 
+    def __init__(self, path: str, seconds: int = 10):
+        self.keys, self.seconds = f"{path}/keys", seconds
+        self.totals = UpsertLog(f"{path}/totals")
 
-def sample_count_stream(messages: DataFrame, sink: UpsertLog, checkpoint: str, seconds: int = 10,
-                        lateness: str = "30 minutes", trigger: dict | None = None) -> StreamingQuery:
-    return (sample_count_updates(messages, seconds, lateness).writeStream.outputMode("update")
-            .foreachBatch(sink).option("checkpointLocation", checkpoint)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.distinct().withColumns({"window_start": bucket_start("time", self.seconds), "day": bucket_index("time", 86_400)}).persist()
+        if not rows.isEmpty():
+            rows.write.mode("append").partitionBy("day").parquet(self.keys)
+            first, last = rows.agg(F.min("day"), F.max("day")).first()
+            touched = rows.select("day", "signame", "window_start").distinct()
+            known = spark.read.parquet(self.keys).where(F.col("day").between(first, last))
+            counts = known.join(touched, ["day", "signame", "window_start"], "left_semi").groupBy("signame", "window_start")
+            self.totals(counts.agg(F.count_distinct("time").alias("samples")), batch_id)
+        rows.unpersist()
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The latest count of every patient and window."""
+        return self.totals.current(spark, ["signame", "window_start"]).select("signame", "window_start", "samples")
+
+
+def sample_count_stream(messages: DataFrame, sink: SampleCounts, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count distinct valid samples per patient and window of sample time; late messages count like others."""
+    keys = msg.valid_rows(msg.classify_messages(messages), ("signame", "time"))
+    return (keys.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
 
 

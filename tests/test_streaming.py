@@ -85,9 +85,9 @@ def test_stream_counts_equal_batch(spark, tiny_topic):
     landing = os.path.join(work, "landing")
     for i, p in enumerate(parts):
         _copy_part(spark, p, landing, f"p{i}")
-    sink = live.UpsertLog(f"{work}/updates")
+    sink = live.SampleCounts(work)
     live.sample_count_stream(_stream(spark, landing), sink, f"{work}/ckpt", trigger=ONCE).awaitTermination()
-    got = sink.current(spark, ["signame", "window_start"])
+    got = sink.current(spark)
     valid = msg.parsed_messages(raw)
     want = (valid.withColumn("window_start", bucket_start("time", 10))
             .groupBy("signame", "window_start").agg(F.count_distinct("time").alias("samples")))
@@ -95,6 +95,22 @@ def test_stream_counts_equal_batch(spark, tiny_topic):
     assert want.exceptAll(got.select("signame", "window_start", "samples")).count() == 0
 
 
+def test_stream_counts_keep_late_messages_over_a_restart(spark, tiny_topic):
+    raw, _ = tiny_topic
+    work = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    # Made up for the test: 11:10 arrives after 12:00, and 12:00 is sent again.
+    for i, clock in enumerate(("12:00:01", "11:00:00", "11:10:00", "12:00:01", "12:00:02")):
+        part = raw.limit(1).withColumns({"value": F.lit(f"p1,2024-03-04 {clock}+00:00,0.1,0.2,0.3"), "kafka_offset": F.lit(i).cast("long")})
+        part.coalesce(1).write.parquet(os.path.join(landing, f"p{i}"))
+        if i != 1:
+            live.sample_count_stream(_stream(spark, landing), live.SampleCounts(work), f"{work}/ckpt", trigger=ONCE).awaitTermination()
+    sink = live.SampleCounts(work)
+    sink(msg.valid_rows(msg.classify_messages(part), ("signame", "time")), 99)
+    got = {r.window_start.strftime("%H:%M:%S"): r.samples for r in sink.current(spark).collect()}
+    assert got == {"11:00:00": 1, "11:10:00": 1, "12:00:00": 2}
+
+
 def test_live_latest_hr_equals_batch(spark, sf_small):
     work = tempfile.mkdtemp(prefix="live-", dir="/tmp")
     rates = spark.read.parquet(f"{sf_small}/hr_readings.parquet")
