@@ -16,13 +16,11 @@ from pulseframe.operators import messages as msg
 from pulseframe.operators.beats import explode_positions
 from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.operators.records import sampling_rates
-from pulseframe.operators.segments import lead_segments
+from pulseframe.operators.segments import MIN_SAMPLES, lead_segments
+from pulseframe.plans.messages import CLASSIFIED_MESSAGES_SQL
 from pulseframe.sources.tables import MESSAGES, METADATA_DOCS, RATES, SAMPLES, read_table
 
 WINDOW_SECONDS = 60
-# A stored rate row written at time t describes the minute that closed at or
-# just before t, so it covers the windows starting in [t - 120 s, t).
-RATE_COVER_SECONDS = 120
 
 
 def _fs(spark: SparkSession, base: str) -> DataFrame:
@@ -45,9 +43,9 @@ def detect_r_peaks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stored_windows(spark: SparkSession, base: str) -> DataFrame:
-    """Lead segments of every stored patient-minute, with the patient's fs."""
+    """Lead segments of every stored patient-minute, with the patient's fs, or null if it is not known."""
     samples = read_table(spark, base, SAMPLES)
-    return lead_segments(samples, WINDOW_SECONDS).join(_fs(spark, base), "signame")
+    return lead_segments(samples, WINDOW_SECONDS).join(_fs(spark, base), "signame", "left")
 
 
 def batch_heart_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -71,18 +69,53 @@ def arrival_window_heart_rates(spark: SparkSession, base: str) -> DataFrame:
     return dt.heart_rates(windows, WINDOW_SECONDS, mask="zero")
 
 
-def missing_rate_windows(windows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Patient-windows with no stored rate row covering them (an equi-join, no range join)."""
-    starts = [F.timestamp_micros(F.unix_micros(bucket_start("time", WINDOW_SECONDS)) - F.lit(k * 60_000_000))
-              for k in range(RATE_COVER_SECONDS // WINDOW_SECONDS)]
-    covered = rates.select("signame", F.explode(F.array(*starts)).alias("window_start")).distinct()
-    return windows.join(covered, ["signame", "window_start"], "left_anti")
+def described_minutes(rates: DataFrame) -> DataFrame:
+    """Patient-minutes with a rate row, and when the last one was written.
 
+    A row written at t describes the last minute that ended at or before t.
+    """
+    ended = F.timestamp_micros(F.unix_micros(bucket_start("time", WINDOW_SECONDS)) - F.lit(WINDOW_SECONDS * 1_000_000))
+    return rates.groupBy("signame", ended.alias("window_start")).agg(F.max("time").alias("written"))
 
-def missing_rate_segments(spark: SparkSession, base: str) -> DataFrame:
-    return missing_rate_windows(stored_windows(spark, base), read_table(spark, base, RATES))
+
+def missing_minutes(samples: DataFrame, rates: DataFrame) -> DataFrame:
+    """Patient-minutes with enough stored samples for a rate, but without a rate row."""
+    stored = samples.groupBy("signame", bucket_start("time", WINDOW_SECONDS).alias("window_start")).count()
+    return (stored.where(F.col("count") >= MIN_SAMPLES)
+            .join(described_minutes(rates), ["signame", "window_start"], "left_anti").select("signame", "window_start"))
+
+
+def stale_minutes(messages: DataFrame, rates: DataFrame) -> DataFrame:
+    """Patient-minutes with a sample that first arrived after their last rate row was written."""
+    first = msg.parsed_messages(messages).groupBy("signame", "time").agg(F.min("broker_time").alias("arrived"))
+    minutes = first.groupBy("signame", bucket_start("time", WINDOW_SECONDS).alias("window_start")).agg(F.max("arrived").alias("arrived"))
+    return (minutes.join(described_minutes(rates), ["signame", "window_start"])
+            .where(F.col("arrived") > F.col("written")).select("signame", "window_start"))
+
+
+def rates_to_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Every patient-minute whose rate is missing or older than a late sample, with the reason."""
+    rates = read_table(spark, base, RATES)
+    missing = missing_minutes(read_table(spark, base, SAMPLES), rates).withColumn("reason", F.lit("missing"))
+    return missing.union(stale_minutes(read_table(spark, base, MESSAGES), rates).withColumn("reason", F.lit("stale")))
+
+
+RATES_TO_REPAIR_SQL = CLASSIFIED_MESSAGES_SQL + """,
+described AS (
+  SELECT signame, epoch_us(time) // 60000000 - 1 AS m, max(time) AS written FROM hr_readings GROUP BY ALL),
+stored AS (SELECT signame, epoch_us(time) // 60000000 AS m FROM stored_samples GROUP BY ALL HAVING count(*) >= 4),
+arrivals AS (SELECT signame, time, min(broker_time) AS arrived FROM valid GROUP BY ALL),
+late AS (SELECT signame, epoch_us(time) // 60000000 AS m, max(arrived) AS arrived FROM arrivals GROUP BY ALL)
+SELECT signame, make_timestamp(m * 60000000) AS window_start, 'missing' AS reason
+FROM stored ANTI JOIN described USING (signame, m)
+UNION ALL
+SELECT signame, make_timestamp(m * 60000000), 'stale' FROM late JOIN described USING (signame, m) WHERE arrived > written"""
 
 
 def recompute_missing_rates(spark: SparkSession, base: str) -> DataFrame:
-    """Backfill rates for stored patient-minutes that have no rate row."""
-    return dt.heart_rates(missing_rate_segments(spark, base), WINDOW_SECONDS, mask="zero")
+    """Backfill rates for stored patient-minutes that have no rate row; only their samples are gathered."""
+    samples = read_table(spark, base, SAMPLES)
+    missing = broadcast_if_small(missing_minutes(samples, read_table(spark, base, RATES)))
+    wanted = samples.withColumn("window_start", bucket_start("time", WINDOW_SECONDS)).join(missing, ["signame", "window_start"], "left_semi")
+    segments = lead_segments(wanted.drop("window_start"), WINDOW_SECONDS).join(_fs(spark, base), "signame", "left")
+    return dt.heart_rates(segments, WINDOW_SECONDS, mask="zero")

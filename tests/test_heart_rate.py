@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseframe.functions import dsp
+from pulseframe.functions.timecols import bucket_start
 from pulseframe.operators import detection
 from pulseframe.operators.segments import lead_segments
 from pulseframe.plans import heart_rate as ph
+from tests.compare import assert_same_rows
 
 FS = 360.0
 START = dt.datetime(2024, 1, 1)
@@ -113,8 +115,28 @@ def test_jobs_run_on_tables(spark, sf_small):
     rates = ph.batch_heart_rates(spark, sf_small)
     rows = rates.collect()
     assert rows and all(r.hr1 == -1.0 or 40 <= r.hr1 <= 200 for r in rows)
-    missing = ph.recompute_missing_rates(spark, sf_small).count()
-    assert 0 <= missing <= len(rows)
+    stored = spark.read.parquet(f"{sf_small}/stored_samples.parquet").groupBy("signame", bucket_start("time", 60)).count()
+    assert len(rows) == stored.where("count >= 4").count()
     assert ph.detect_r_peaks(spark, sf_small).count() >= 0
     assert ph.arrival_window_heart_rates(spark, sf_small).count() > 0
     assert ph.heart_rates_drop_mask(spark, sf_small).count() == len(rows)
+
+
+def test_exactly_the_minutes_without_a_rate_are_redone(spark, tmp_path):
+    # Made up for the test: eight minutes of four samples each; minutes 3 and 6 have no rate row.
+    minute = dt.timedelta(minutes=1)
+    samples = [(8 * m + k, 1, "p1", START + m * minute + dt.timedelta(seconds=k), 0.1, 0.1, 0.1) for m in range(8) for k in range(4)]
+    samples.append((999, 1, "p1", START + 9 * minute, 0.1, 0.1, 0.1))
+    rates = [(m, 1, START + (m + 1) * minute + dt.timedelta(seconds=m % 3), "p1", -1.0, -1.0, -1.0) for m in range(8) if m not in (3, 6)]
+    spark.createDataFrame(samples, "id long, batchnum long, signame string, time timestamp, ecg1 double, ecg2 double, ecg3 double").write.parquet(f"{tmp_path}/stored_samples.parquet")
+    spark.createDataFrame(rates, "id long, batchnum long, time timestamp, signame string, hr1 double, hr2 double, hr3 double").write.parquet(f"{tmp_path}/hr_readings.parquet")
+    spark.createDataFrame([], "file_path string, content string").write.parquet(f"{tmp_path}/metadata_docs.parquet")
+    redone = ph.recompute_missing_rates(spark, str(tmp_path)).collect()
+    assert sorted(r.window_start for r in redone) == [START + 3 * minute, START + 6 * minute]
+    assert {(r.hr1, r.hr2, r.hr3) for r in redone} == {(-1.0, -1.0, -1.0)}
+
+
+@pytest.mark.parametrize("tables", ["sf_small", "odd_tables"])
+def test_minutes_to_repair_match_sql(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    assert_same_rows(ph.rates_to_repair(spark, base), ph.RATES_TO_REPAIR_SQL, base)
