@@ -7,7 +7,7 @@ starts its bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -40,13 +40,13 @@ def add_micros(c: str | Column, amount: Column | int) -> Column:
     return F.timestamp_micros(micros(c) + amount)
 
 
-def utc_text(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> Column:
-    """Format an instant as UTC wall time whatever the session zone is."""
-    zone = SparkSession.active().conf.get("spark.sql.session.timeZone", "UTC")
-    value = col_of(c)
-    if zone not in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
-        value = F.to_utc_timestamp(value, zone)
-    return F.date_format(value, pattern)
+def utc_text(c: str | Column) -> Column:
+    """An instant as UTC wall time with six decimals, whatever the session zone is."""
+    m = micros(c)
+    second = F.pmod(F.floor(m / F.lit(MICROS_PER_SECOND)), F.lit(86_400))
+    day = F.date_from_unix_date(F.floor(m / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))
+    return F.format_string("%s %02d:%02d:%02d.%06d", day.cast("string"), F.floor(second / 3600), F.floor(second / 60) % 60,
+                           second % 60, F.pmod(m, F.lit(MICROS_PER_SECOND)))
 
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:

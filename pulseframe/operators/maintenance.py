@@ -45,7 +45,8 @@ def archive_samples(samples: DataFrame, folder: str, as_of_micros: int) -> Archi
     """Write the whole table as a CSV archive ordered by time, signame, id.
 
     The written archive is read back and its row and non-null counts must
-    equal the table's; otherwise the archive is reported as incomplete.
+    equal the table's; otherwise the archive is reported as incomplete. The
+    counts are written as one JSON line to a folder beside the archive.
     """
     spark = samples.sparkSession
     path = f"{folder.rstrip('/')}/{archive_name(as_of_micros)}"
@@ -56,6 +57,7 @@ def archive_samples(samples: DataFrame, folder: str, as_of_micros: int) -> Archi
     expected = column_counts(samples.select(*SAMPLE_COLUMNS))
     if counts != expected:
         raise RuntimeError(f"archive {path} is incomplete: {counts} != {expected}")
+    spark.createDataFrame([counts]).coalesce(1).write.json(f"{path}_counts")
     return Archive(path, numbered, counts)
 
 

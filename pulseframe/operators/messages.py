@@ -15,7 +15,6 @@ from pulseframe.functions.timecols import MICROS_PER_SECOND, micros, millis_betw
 
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("broker_time", "kafka_partition", "kafka_offset")
-WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 UTC_SUFFIX = "+00:00"
 
 
@@ -150,7 +149,7 @@ def encode_messages(samples: DataFrame) -> DataFrame:
 
     Leads are written with the shortest text that reads back to the same double.
     """
-    when = F.concat(utc_text("time", WIRE_TIME_FORMAT), F.lit(UTC_SUFFIX))
+    when = F.concat(utc_text("time"), F.lit(UTC_SUFFIX))
     value = F.concat_ws(",", F.col("signame"), when, *[F.col(c).cast("string") for c in LEAD_COLUMNS])
     return samples.withColumn("key", F.col("signame")).withColumn("value", value)
 

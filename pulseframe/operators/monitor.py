@@ -30,7 +30,7 @@ def latest_samples(samples: DataFrame, seconds: float = 10, scope: str = "global
     width = int(round(seconds * MICROS_PER_SECOND))
     if scope == "global":
         newest = samples.select(F.max(micros("time"))).scalar()
-        return samples.where(micros("time") > newest - F.lit(width))
+        return samples.where(F.col("time") > F.timestamp_micros(newest - F.lit(width)))
     if scope == "patient":
         newest = samples.groupBy("signame").agg(F.max(micros("time")).alias("_pf_newest"))
         return (samples.join(newest, "signame")

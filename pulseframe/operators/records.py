@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 from pulseframe.functions.messages import finite_number, strip_space
 from pulseframe.functions.timecols import MICROS_PER_SECOND, micros
 
-METADATA_PATH_PATTERN = r"^meta/(.+)_metadata\.txt$"
-SIGNAL_PATH_PATTERN = r"^records/(.+)_signals\.txt$"
+METADATA_PATH_PATTERN = r"(?:^|/)([^/]+)_metadata\.txt$"
+SIGNAL_PATH_PATTERN = r"(?:^|/)([^/]+)_signals\.txt$"
 # One `<key>: value` pair of a header comment; the value runs to the next `<`.
 HEADER_PAIR_PATTERN = r"<([^<]*?)>:([^<]*)"
 HEADER_FIELDS = ("fs", "n_sig", "sig_len", "units", "sig_name")
@@ -43,12 +43,14 @@ def name_from_path(path: Column | str, pattern: str) -> Column:
 def classify_metadata_docs(docs: DataFrame) -> DataFrame:
     """Parse every metadata document; ``ok`` is false when it is not one JSON object."""
     as_map = F.from_json("content", OPEN_MAP)
+    # Inside an array, text after the object makes the whole invalid.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "content", F.lit("]")), T.ArrayType(OPEN_MAP))) == 1
     typed = F.from_json("content", METADATA_FIELDS)
     attrs = F.map_filter(as_map, lambda k, v: ~k.isin(*HEADER_FIELDS))
     return docs.select(
         "file_path",
         name_from_path("file_path", METADATA_PATH_PATTERN).alias("signame"),
-        as_map.isNotNull().alias("ok"),
+        F.coalesce(as_map.isNotNull() & alone, F.lit(False)).alias("ok"),
         typed.alias("_pf_typed"),
         attrs.alias("attrs"))
 
@@ -118,10 +120,10 @@ def metadata_json(metadata: DataFrame) -> DataFrame:
     """(signame, json): one JSON object per record with fields and attributes at
     the top level and keys sorted, the layout of the metadata files."""
     field_entries = [F.struct(F.lit(f).alias("key"), F.to_json(F.array(F.col(f))).alias("json")) for f in HEADER_FIELDS]
-    attr_entries = F.transform(F.map_entries("attrs"), lambda e: F.struct(
+    others = F.map_filter("attrs", lambda k, v: ~k.isin(*HEADER_FIELDS))
+    attr_entries = F.transform(F.map_entries(others), lambda e: F.struct(
         e["key"].alias("key"), F.to_json(F.array(e["value"])).alias("json")))
-    fields = F.filter(F.array(*field_entries), lambda e: ~F.map_contains_key(F.col("attrs"), e["key"]))
-    entries = F.array_sort(F.concat(fields, attr_entries))
+    entries = F.array_sort(F.concat(F.array(*field_entries), attr_entries))
     # Each value was written as a one-element JSON array; drop the brackets.
     body = F.array_join(F.transform(entries, lambda e: F.concat(
         F.to_json(F.array(e["key"])).substr(F.lit(2), F.length(F.to_json(F.array(e["key"]))) - 2),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulseframe.operators import messages as msg
 from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.operators.records import manifest_names, sampling_rates
+from pulseframe.session import scratch_path
 from pulseframe.sources.tables import MANIFEST, MESSAGES, METADATA_DOCS, SAMPLES, read_table
 
 LATE_SECONDS = 10
@@ -64,9 +65,11 @@ def parse_messages(spark: SparkSession, base: str) -> DataFrame:
 PARSE_MESSAGES_SQL = CLASSIFIED_MESSAGES_SQL + "\nSELECT * FROM valid"
 
 
-def validate_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Every malformed message with the first rule it breaks, for quarantine."""
-    return msg.rejected_messages(_messages(spark, base)).select("kafka_partition", "kafka_offset", "raw", "reason")
+def validate_messages(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Write every malformed message, with the first rule it breaks, to the quarantine table and return that."""
+    path = quarantine or scratch_path(spark, "rejected-messages")
+    msg.rejected_messages(_messages(spark, base)).select("kafka_partition", "kafka_offset", "raw", "reason").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 VALIDATE_MESSAGES_SQL = CLASSIFIED_MESSAGES_SQL + """

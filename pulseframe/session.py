@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "pulseframe",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.parquet.aggregatePushdown", "true")
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")  # min and max of times, so that filters skip files
         .config("spark.ui.enabled", "false")
     )
     for key, value in (extra or {}).items():

@@ -1,37 +1,22 @@
 """Text-file sources and sinks: signal files, metadata files, archives, topics.
 
-Writers produce ordered part files: rows are range-partitioned on their
-order so that each file holds a contiguous run, and the number of files is
-chosen from the row count so one file never exceeds ``rows_per_file``. A
-patient (or a whole archive) under that size is written as exactly one file.
+A signal file is one sequence of lines, so each patient has one file. An archive
+is a folder of part files that follow one another in its order.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseframe.session import shared_dir
 
-ROWS_PER_FILE = 5_000_000
 MICRO_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _ordered(df: DataFrame, order, rows_per_file: int) -> DataFrame:
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_file))
-    return df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-
-
-def write_signal_files(lines: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write ``(signame, line_no, line)`` as text files under ``path/signame=<name>/``.
-
-    Lines are in ``line_no`` order; a patient with more than ``rows_per_file``
-    lines gets several consecutive part files.
-    """
-    ordered = _ordered(lines.select("signame", "line_no", "line"), ["signame", "line_no"], rows_per_file)
+def write_signal_files(lines: DataFrame, path: str) -> None:
+    """Write ``(signame, line_no, line)`` as one text file per patient, in line order, under ``path/signame=<name>/``."""
+    ordered = lines.select("signame", "line_no", "line").repartition("signame").sortWithinPartitions("signame", "line_no")
     ordered.select("signame", "line").write.mode("overwrite").partitionBy("signame").text(path)
 
 
@@ -40,9 +25,9 @@ def write_metadata_files(docs: DataFrame, path: str) -> None:
     docs.select("signame", "json").repartition("signame").write.mode("overwrite").partitionBy("signame").text(path)
 
 
-def write_csv_archive(df: DataFrame, path: str, order, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv_archive(df: DataFrame, path: str, order) -> None:
     """Write a CSV archive with a header and microsecond timestamps, in ``order``."""
-    ordered = _ordered(df, order, rows_per_file)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     (ordered.write.mode("errorifexists").option("header", True)
      .option("timestampFormat", MICRO_TIMESTAMP_FORMAT).csv(path))
 

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from pulseframe.functions.timecols import utc_text
 from pulseframe.operators import messages as msg
 from pulseframe.plans import messages as pm
 from tests.compare import assert_same_rows, duckdb_rows
@@ -99,3 +100,14 @@ def test_delay_quantiles_within_rank_error(spark, sf_small):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_encoded_times_are_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # 02:30 does not exist in New York on this day; the second instant is before 1970.
+    rows = spark.sql("SELECT timestamp_micros(m) AS t FROM VALUES (1710037800000001), (-1) AS x(m)")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [r[0] for r in rows.select(utc_text("t")).collect()] == ["2024-03-10 02:30:00.000001", "1969-12-31 23:59:59.999999"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

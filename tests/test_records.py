@@ -58,7 +58,7 @@ def test_build_metadata_overrides_and_json(spark):
     docs = {r.signame: r.json for r in rec.metadata_json(rec.build_metadata(hdr)).collect()}
     obj = json.loads(docs["r0"])
     assert list(obj) == sorted(obj)
-    assert obj["fs"] == "500" and obj["age"] == "40" and obj["units"] == ["mV"] * 3 and obj["sig_len"] == 100
+    assert obj["fs"] == 500.0 and obj["n_sig"] == 3 and obj["age"] == "40" and obj["units"] == ["mV"] * 3 and obj["sig_len"] == 100
 
 
 def test_onboard_writes_one_file_per_record(spark, sf_small):
@@ -78,6 +78,7 @@ def test_metadata_docs(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/metadata_docs.parquet")
     # Invented documents: a cut-off one and one with a string rate.
     extra = spark.createDataFrame([("meta/zz1_metadata.txt", '{"fs": 36'),
+                                   ("meta/zz3_metadata.txt", '{"fs": 360} trailing'),
                                    ("meta/zz2_metadata.txt", '{"fs": "360", "n_sig": 3, "x": [1, 2]}')],
                                   "file_path string, content string")
     all_docs = docs.unionByName(extra)
@@ -92,7 +93,7 @@ def test_metadata_docs(spark, sf_small):
         assert row.attrs == {k: v for k, v in obj.items() if k not in rec.HEADER_FIELDS}
     assert "zz1" not in got and got["zz2"].fs is None and got["zz2"].attrs["x"] == "[1,2]"
     rejected = [r.file_path for r in rec.rejected_metadata_docs(all_docs).collect()]
-    assert rejected == ["meta/zz1_metadata.txt"]
+    assert sorted(rejected) == ["meta/zz1_metadata.txt", "meta/zz3_metadata.txt"]
 
 
 def test_export_round_trip(spark, sf_small):
