@@ -5,7 +5,9 @@ of the wanted similarity cannot both miss. Lists are sorted by set size, and a
 set skips the rest of a list once the sizes there are too far apart. What is
 left is compared by marks, the numbers of shingles in 64 ranges of hashes, whose
 difference is never larger than that of the sets, and then by marks of 1024
-ranges. No pair that is similar enough gets lost on the way, and those that
+ranges. In the first list that two sets share, whatever stands before it is in
+only one of them, so their places there count as differences too; this keeps a
+pair from coming up again in later lists. No pair that is similar enough gets lost on the way, and those that
 remain are counted exactly.
 
 Answers are derived from those of similar sets. Equal sets are looked up once.
@@ -63,7 +65,8 @@ def _listed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             first = [s[:len(s) - -(-percent * len(s) // 100) + 1] if len(s) else s for s in _sets(batch["text"], size)]
-            yield pd.DataFrame({"shingle": np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64), "doc": np.repeat(batch["doc"].to_numpy(), [len(s) for s in first])})
+            yield pd.DataFrame({"shingle": np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64), "place": np.concatenate([*map(np.arange, map(len, first)), np.zeros(0, int)]),
+                                "doc": np.repeat(batch["doc"].to_numpy(), [len(s) for s in first])})
 
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, shares = None, False  # the last row so far, and whether an earlier one has its shingle
@@ -76,7 +79,7 @@ def _listed(docs: DataFrame, size: int, percent: int) -> DataFrame:
         if shares:
             yield held
 
-    columns = "shingle long, doc long"
+    columns = "shingle long, place int, doc long"
     return docs.mapInPandas(spread, columns).repartition("shingle").sortWithinPartitions("shingle").mapInPandas(shared, columns)
 
 
@@ -86,14 +89,15 @@ def _differences(marks: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _compare(entries: pd.DataFrame, percent: int, nearest: bool) -> pd.DataFrame:
     """Pairs of different classes in the same list that may be similar enough; with ``nearest`` only the likeliest of each entry."""
-    shingle, n, doc, label = (entries[c].to_numpy() for c in ("shingle", "n", "doc", "label"))
+    shingle, place, n, doc, label = (entries[c].to_numpy() for c in ("shingle", "place", "n", "doc", "label"))
     marks = np.frombuffer(b"".join(entries["marks"]), np.uint8).reshape(-1, _RANGES).astype(np.int16)
+    marks *= np.arange(_RANGES) > (shingle.view(np.uint64) >> np.uint64(58)).astype(np.int64)[:, None]
     best = np.full(len(doc), np.iinfo(np.int64).max)
     out, at, step = [], np.arange(len(doc)), 1
     while len(at := at[at + step < len(doc)]):
         at = at[(shingle[at] == shingle[at + step]) & (100 * n[at] >= percent * n[at + step])]
         a = at[label[at] != label[at + step]]
-        far = _differences(marks, a, a + step)
+        far = _differences(marks, a, a + step) + place[a] + place[a + step]
         near = (100 + percent) * far <= (100 - percent) * (n[a] + n[a + step])
         a, far = a[near], far[near]
         if nearest:
@@ -124,7 +128,7 @@ def _candidates(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
             yield _compare(pd.concat(rest, ignore_index=True), percent, nearest)
 
     ordered = entries.repartition("shingle").sortWithinPartitions("shingle", "n", "doc")
-    return ordered.select("shingle", "doc", "n", "marks", "label").mapInPandas(compare, "a long, b long").distinct()
+    return ordered.select("shingle", "place", "doc", "n", "marks", "label").mapInPandas(compare, "a long, b long").distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,9 +160,9 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "tex
     described = _described(texts, shingle_words).checkpoint()
     classes = described.where("n > 0").groupBy("key_a", "key_b").agg(F.min("doc").alias("lowest"))
     firsts = described.join(classes.select(F.col("lowest").alias("doc")), "doc").select("doc", "n", "marks")
-    entries = _listed(texts, shingle_words, percent).join(firsts, "doc").checkpoint()
+    entries = _listed(texts, shingle_words, percent).join(firsts.select("doc"), "doc").checkpoint()
 
-    near = _candidates(entries.withColumn("label", F.col("doc")), percent, nearest=True).checkpoint()
+    near = _candidates(entries.join(firsts.withColumn("label", F.col("doc")), "doc"), percent, nearest=True).checkpoint()
     wanted = broadcast_if_small(near.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
 
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,7 +174,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "tex
     links = _similar(near, sets, percent).checkpoint()
     labels = components(links)
     classed = wanted.join(labels, wanted.doc == labels.node, "left").select("doc", F.coalesce("component", "doc").alias("label"))
-    labelled = entries.join(classed, "doc")
+    labelled = entries.join(firsts.join(classed, "doc"), "doc")
     more = _similar(_candidates(labelled, percent, nearest=False), sets, percent).checkpoint()
     if not more.isEmpty():
         labels = components(links.union(more))
