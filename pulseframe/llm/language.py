@@ -25,7 +25,7 @@ from pulseframe.llm.texts import slices
 
 ORDER = 3
 #: Documents of each language that the trees are learned from, at most about.
-TRAINING_DOCUMENTS = 1000
+TRAINING_DOCUMENTS = 500
 #: Answer for texts without a letter.
 UNDETERMINED = "und"
 
@@ -91,7 +91,7 @@ def train(texts: Mapping[str, Sequence[str]]) -> LanguageModel:
     for own in texts.values():
         for text in own:
             seen[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)] = True
-    codes = np.where(seen, np.cumsum(seen), 0).astype(np.int64)
+    codes = np.where(seen, np.cumsum(seen), 0).astype(np.int32)
     n = int(seen.sum()) + 1
     runs = {name: _symbols(texts[name], codes)[0] for name in languages}
     chance = np.full((len(languages), 1, n), 1.0 / 256)
@@ -99,18 +99,24 @@ def train(texts: Mapping[str, Sequence[str]]) -> LanguageModel:
     numbers, offset = np.zeros(1, np.int64), 0
     levels, context = [], np.zeros((n,) * ORDER, np.int32)
     for order in range(ORDER + 1):
-        grams = {name: _grams(s, n, order) for name, s in runs.items()}
         shorter = numbers
-        numbers = np.unique(np.concatenate([g // n for g in grams.values()])) if order else np.zeros(1, np.int64)
+        numbers = np.unique(np.concatenate([np.unique(_grams(runs[name], n, order) // n) for name in languages])) if order else np.zeros(1, np.int64)
         parent = np.searchsorted(shorter, numbers % n ** max(order - 1, 0))
-        chance = np.stack([_predict(np.bincount(np.searchsorted(numbers, g // n) * n + g % n, minlength=len(numbers) * n).reshape(-1, n), chance[i][parent]) for i, g in enumerate(grams.values())])
+        chance = np.stack([_predict(_counts(_grams(runs[name], n, order), numbers, n), chance[i][parent]) for i, name in enumerate(languages)])
         for at, number in enumerate(numbers.tolist() if order else []):
             suffix = [number // n ** k % n for k in range(order)][::-1]
             context[(..., *suffix)] = offset + at
         offset += len(numbers)
-        levels.append(chance)
-    bits = -np.log2(np.concatenate(levels, axis=1)).transpose(1, 2, 0).reshape(-1, len(languages))
-    return LanguageModel(languages, codes, context.ravel(), np.ascontiguousarray(bits, np.float32))
+        levels.append(-np.log2(chance).transpose(1, 2, 0).reshape(-1, len(languages)).astype(np.float32))
+    return LanguageModel(languages, codes, context.ravel(), np.concatenate(levels))
+
+
+def _counts(grams: np.ndarray, numbers: np.ndarray, n: int) -> np.ndarray:
+    """How often each symbol follows each of the contexts."""
+    kinds, often = np.unique(grams, return_counts=True)
+    out = np.zeros((len(numbers), n), np.int32)
+    out[np.searchsorted(numbers, kinds // n), kinds % n] = often
+    return out
 
 
 def _grams(symbols: np.ndarray, n: int, order: int) -> np.ndarray:

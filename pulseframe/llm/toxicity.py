@@ -33,7 +33,7 @@ IDENTITY_TERMS = (
     ("gente", "mujeres", "hombres", "musulmanes", "cristianos", "judíos"),
 )
 #: Labelled texts of each class that the model learns from, at most about.
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 2000
 #: Weight of the penalty on score changes under swaps.
 SWAP_PENALTY = 10.0
 _WORD = re.compile(r"[^\W\d_]+")
@@ -99,10 +99,9 @@ def train(texts: Sequence[str], toxic: Sequence[int], swap_penalty: float = SWAP
     y = np.array(toxic, float)
     if len(set(toxic)) < 2:
         return ToxicityModel({}, float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))))
-    bags = [words_of(text) for text in texts]
-    sets = [{f for w in bag for f in _features(w)} for bag in bags]
     seen, bad = Counter(), Counter()
-    for own, label in zip(sets, toxic, strict=True):
+    for text, label in zip(texts, toxic, strict=True):
+        own = {f for w in words_of(text) for f in _features(w)}
         seen.update(own)
         if label:
             bad.update(own)
@@ -111,13 +110,13 @@ def train(texts: Sequence[str], toxic: Sequence[int], swap_penalty: float = SWAP
     chosen = sorted(surprise, key=lambda f: (-surprise[f], f))[:_MAX_FEATURES]
     chosen = [f for f in chosen if surprise[f] >= 3] or chosen
     index = {f: i for i, f in enumerate(chosen)}
-    own_rows = _Rows([[(index[f], 1) for f in own if f in index] for own in sets], len(index))
+    own_rows = _Rows([[(i, 1) for i in {index[f] for w in words_of(text) for f in _features(w) if f in index}] for text in texts], len(index))
 
     def change(a: set[str], b: set[str]) -> list[tuple[int, int]]:
         fa, fb = ({f for w in x for f in _features(w)} for x in (a, b))
         return [(index[f], 1) for f in fa - fb if f in index] + [(index[f], -1) for f in fb - fa if f in index]
 
-    pairs = [(bag, other) for bag in bags for other in _swaps(bag)]
+    pairs = [(bag, other) for text in texts for bag in [words_of(text)] for other in _swaps(bag)]
     pairs += [({term}, {kind[0]}) for kind in IDENTITY_TERMS for term in kind[1:]]
     swaps = _Rows([change(a, b) for a, b in pairs], len(index))
     w, bias = np.zeros(len(index)), float(np.log(rate / (1 - rate)))
