@@ -16,6 +16,7 @@ from pulseframe.llm.language import UNDETERMINED, fit_languages, identify_langua
 from pulseframe.llm.mixing import count_words, mix_sources
 from pulseframe.llm.personal_data import replace_personal_data
 from pulseframe.llm.set_join import link_similar
+from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.session import scratch_path
 
 
@@ -33,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies."""
     others = link_similar(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs["doc_id"] == F.col("_other"), "left_anti")
+    return docs.join(broadcast_if_small(others), docs["doc_id"] == F.col("_other"), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

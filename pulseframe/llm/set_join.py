@@ -61,26 +61,29 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _listed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document under the shingles that it is listed by, without lists of one document."""
+    """Each document under the shingles that it is listed by, where another one of similar size is next to it."""
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            first = [s[:len(s) - -(-percent * len(s) // 100) + 1] if len(s) else s for s in _sets(batch["text"], size)]
+            sets = list(_sets(batch["text"], size))
+            first = [s[:len(s) - -(-percent * len(s) // 100) + 1] if len(s) else s for s in sets]
+            sizes = [len(s) for s in first]
             yield pd.DataFrame({"shingle": np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64), "place": np.concatenate([*map(np.arange, map(len, first)), np.zeros(0, int)]),
-                                "doc": np.repeat(batch["doc"].to_numpy(), [len(s) for s in first])})
+                                "n": np.repeat([len(s) for s in sets], sizes), "doc": np.repeat(batch["doc"].to_numpy(), sizes)})
 
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, shares = None, False  # the last row so far, and whether an earlier one has its shingle
+        held, shares = None, False  # the last row so far, and whether the one before it is like it
         for batch in batches:
             rows = pd.concat([held, batch], ignore_index=True)
-            same = (rows["shingle"].to_numpy()[1:] == rows["shingle"].to_numpy()[:-1])
+            shingle, n = rows["shingle"].to_numpy(), rows["n"].to_numpy()
+            same = (shingle[1:] == shingle[:-1]) & (100 * n[:-1] >= percent * n[1:])
             keep = np.append(same, False) | np.insert(same, 0, shares)
             held, shares = rows.iloc[-1:], bool(keep[-1])
             yield rows.iloc[:-1][keep[:-1]]
         if shares:
             yield held
 
-    columns = "shingle long, place int, doc long"
-    return docs.mapInPandas(spread, columns).repartition("shingle").sortWithinPartitions("shingle").mapInPandas(shared, columns)
+    columns = "shingle long, place int, n long, doc long"
+    return docs.mapInPandas(spread, columns).repartition("shingle").sortWithinPartitions("shingle", "n").mapInPandas(shared, columns)
 
 
 def _differences(marks: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -159,10 +162,11 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "tex
     texts = docs.select(F.col(key).cast("long").alias("doc"), (F.col(text) if isinstance(text, str) else text).alias("text")).where("doc is not null")
     described = _described(texts, shingle_words).checkpoint()
     classes = described.where("n > 0").groupBy("key_a", "key_b").agg(F.min("doc").alias("lowest"))
-    firsts = described.join(classes.select(F.col("lowest").alias("doc")), "doc").select("doc", "n", "marks")
-    entries = _listed(texts, shingle_words, percent).join(firsts.select("doc"), "doc").checkpoint()
+    copies = described.join(classes, ["key_a", "key_b"]).where("doc <> lowest").select("doc").distinct()
+    entries = _listed(texts.join(broadcast_if_small(copies), "doc", "left_anti"), shingle_words, percent).checkpoint()
+    marks = described.select("doc", "marks").distinct()
 
-    near = _candidates(entries.join(firsts.withColumn("label", F.col("doc")), "doc"), percent, nearest=True).checkpoint()
+    near = _candidates(entries.join(marks, "doc").withColumn("label", F.col("doc")), percent, nearest=True).checkpoint()
     wanted = broadcast_if_small(near.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
 
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,7 +178,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "tex
     links = _similar(near, sets, percent).checkpoint()
     labels = components(links)
     classed = wanted.join(labels, wanted.doc == labels.node, "left").select("doc", F.coalesce("component", "doc").alias("label"))
-    labelled = entries.join(firsts.join(classed, "doc"), "doc")
+    labelled = entries.join(marks.join(classed, "doc"), "doc")
     more = _similar(_candidates(labelled, percent, nearest=False), sets, percent).checkpoint()
     if not more.isEmpty():
         labels = components(links.union(more))
