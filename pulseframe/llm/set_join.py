@@ -3,16 +3,17 @@
 Each set is listed under its first shingles in hash order, as many as two sets
 of the wanted similarity cannot both miss. Lists are sorted by set size, and a
 set skips the rest of a list once the sizes there are too far apart. What is
-left is compared by marks, the numbers of shingles in 64 ranges of hashes, whose
-difference is never larger than that of the sets, and then by marks of 1024
-ranges. In the first list that two sets share, whatever stands before it is in
+left is compared by marks, the numbers of shingles in 256 ranges of hashes modulo
+4, whose difference is never larger than that of the sets, and then by whole
+numbers in 1024 ranges. In the first list that two sets share, whatever stands before it is in
 only one of them, so their places there count as differences too; this keeps a
 pair from coming up again in later lists. No pair that is similar enough gets lost on the way, and those that
 remain are counted exactly.
 
 Answers are derived from those of similar sets. Equal sets are looked up once.
-Each set is first linked to the one most like it in each list; the sets joined by
-that share their answers, so a second pass compares only across these classes.
+Each set is first linked to the ones most like it before and after it in each
+list, which joins a group of similar sets into one class or a few; the sets of a
+class share their answers, so a second pass compares only across classes.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from pulseframe.llm.texts import mix, shingle_hashes, slices, word_hashes
 from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.session import shared_dir
 
-_RANGES, _FINE_RANGES = 64, 1024
+_RANGES, _FINE_RANGES = 256, 1024
+#: For each range, the bits of the marks that belong to later ranges.
+_LATER = np.tile(np.packbits(np.arange(_RANGES) > np.arange(_RANGES)[:, None], axis=1), 2).view(np.uint64)
 #: List entries that are compared at once; a longer list is taken whole.
 _ENTRIES = 50_000
 
@@ -43,10 +46,21 @@ def _sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
             yield np.unique(own)
 
 
-def _marks(own: np.ndarray, ranges: int) -> bytes:
-    """Number of shingles in each range of hashes, up to 255."""
+def _counts(own: np.ndarray, ranges: int) -> np.ndarray:
+    """Number of shingles in each range of hashes."""
     width = np.uint64(65 - ranges.bit_length())
-    return np.minimum(np.bincount((own >> width).astype(np.int64), minlength=ranges), 255).astype(np.uint8).tobytes()
+    return np.bincount((own >> width).astype(np.int64), minlength=ranges)
+
+
+def _marks(own: np.ndarray) -> bytes:
+    """Two bits for each range of hashes, in Gray code: as many bits differ as the numbers of shingles do modulo 4."""
+    counts = _counts(own, _RANGES)
+    return np.packbits([counts & 2 > 0, (counts + 1) & 2 > 0]).tobytes()
+
+
+def _fine_marks(own: np.ndarray) -> bytes:
+    """Number of shingles in each fine range of hashes, up to 255."""
+    return np.minimum(_counts(own, _FINE_RANGES), 255).astype(np.uint8).tobytes()
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
@@ -54,7 +68,7 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(len(s), *np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).view(np.int64).tolist(),
-                     _marks(s, _RANGES)) for s in _sets(batch["text"], size)]
+                     _marks(s)) for s in _sets(batch["text"], size)]
             yield pd.DataFrame(rows, columns=["n", "key_a", "key_b", "marks"]).assign(doc=batch["doc"].to_numpy())
 
     return docs.mapInPandas(describe, "doc long, n long, key_a long, key_b long, marks binary")
@@ -87,15 +101,15 @@ def _listed(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _differences(marks: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.abs(marks[a[k:k + 50_000]] - marks[b[k:k + 50_000]]).sum(1, dtype=np.int64) for k in range(0, len(a), 50_000)] or [np.zeros(0, np.int64)])
+    return np.concatenate([np.bitwise_count(marks[a[k:k + 50_000]] ^ marks[b[k:k + 50_000]]).sum(1, dtype=np.int64) for k in range(0, len(a), 50_000)] or [np.zeros(0, np.int64)])
 
 
 def _compare(entries: pd.DataFrame, percent: int, nearest: bool) -> pd.DataFrame:
-    """Pairs of different classes in the same list that may be similar enough; with ``nearest`` only the likeliest of each entry."""
+    """Pairs of different classes in the same list that may be similar enough; with ``nearest`` only the likeliest before and after each entry."""
     shingle, place, n, doc, label = (entries[c].to_numpy() for c in ("shingle", "place", "n", "doc", "label"))
-    marks = np.frombuffer(b"".join(entries["marks"]), np.uint8).reshape(-1, _RANGES).astype(np.int16)
-    marks *= np.arange(_RANGES) > (shingle.view(np.uint64) >> np.uint64(58)).astype(np.int64)[:, None]
-    best = np.full(len(doc), np.iinfo(np.int64).max)
+    marks = np.frombuffer(b"".join(entries["marks"]), np.uint64).reshape(-1, _LATER.shape[1])
+    marks = marks & _LATER[(shingle.view(np.uint64) >> np.uint64(56)).astype(np.int64)]
+    before, after = np.full((2, len(doc)), np.iinfo(np.int64).max)
     out, at, step = [], np.arange(len(doc)), 1
     while len(at := at[at + step < len(doc)]):
         at = at[(shingle[at] == shingle[at + step]) & (100 * n[at] >= percent * n[at + step])]
@@ -104,14 +118,15 @@ def _compare(entries: pd.DataFrame, percent: int, nearest: bool) -> pd.DataFrame
         near = (100 + percent) * far <= (100 - percent) * (n[a] + n[a + step])
         a, far = a[near], far[near]
         if nearest:
-            best[a] = np.minimum(best[a], far << 32 | a + step)
-            best[a + step] = np.minimum(best[a + step], far << 32 | a)
+            after[a] = np.minimum(after[a], far << 32 | a + step)
+            before[a + step] = np.minimum(before[a + step], far << 32 | a)
         else:
             out.append(np.stack((doc[a], doc[a + step]), 1))
         step += 1
     if nearest:
-        own = np.flatnonzero(best < np.iinfo(np.int64).max)
-        out = [np.stack((doc[own], doc[best[own] & 0xFFFFFFFF]), 1)]
+        for best in (before, after):
+            own = np.flatnonzero(best < np.iinfo(np.int64).max)
+            out.append(np.stack((doc[own], doc[best[own] & 0xFFFFFFFF]), 1))
     pairs = np.unique(np.sort(np.concatenate([*out, np.zeros((0, 2), np.int64)]), axis=1), axis=0)
     return pd.DataFrame(pairs, columns=["a", "b"])
 
@@ -172,7 +187,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "tex
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = list(_sets(batch["text"], shingle_words))
-            yield pd.DataFrame({"doc": batch["doc"], "shingles": [s.view(np.int64) for s in found], "marks": [_marks(s, _FINE_RANGES) for s in found]})
+            yield pd.DataFrame({"doc": batch["doc"], "shingles": [s.view(np.int64) for s in found], "marks": [_fine_marks(s) for s in found]})
 
     sets = texts.join(wanted, "doc").mapInPandas(as_sets, "doc long, shingles array<long>, marks binary").checkpoint()
     links = _similar(near, sets, percent).checkpoint()
