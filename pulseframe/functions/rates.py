@@ -32,5 +32,10 @@ def average_hr(leads=RATE_COLUMNS, missing: str = "zero") -> Column:
     return mean.cast("int")
 
 
+def valid_rates(leads=RATE_COLUMNS) -> Column:
+    """Array of the lead rates that are finite numbers other than -1."""
+    return F.filter(F.array(*leads), lambda r: r.isNotNull() & ~F.isnan(r) & (F.abs(r) < float("inf")) & (r != NO_READING))
+
+
 def failed(c: str) -> Column:
     return F.col(c) == NO_READING

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.functions.rates import RATE_COLUMNS, average_hr, failed
+from pulseframe.functions.rates import RATE_COLUMNS, average_hr, failed, valid_rates
 from pulseframe.functions.timecols import MICROS_PER_SECOND, bucket_index, bucket_start, micros, seconds_between
+from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.operators.ordering import consecutive_pairs, with_position
 
 SAMPLE_COLUMNS = ("id", "batchnum", "signame", "time", "ecg1", "ecg2", "ecg3")
@@ -129,6 +130,30 @@ def lead_failure_rates(rates: DataFrame) -> DataFrame:
     return rates.groupBy("signame").agg(F.count(F.lit(1)).alias("readings"), *shares)
 
 
+def rate_plausibility(rates: DataFrame) -> DataFrame:
+    """Per patient, the share of valid lead rates above twice the median of them all.
+
+    A patient without a valid rate has counts of 0 and a null median and share.
+    """
+    each = rates.select("signame", F.explode_outer(valid_rates()).alias("rate"))
+    medians = each.groupBy(F.col("signame").alias("_pf_signame")).agg(F.median("rate").alias("median_hr"))
+    both = each.join(broadcast_if_small(medians), F.col("signame").eqNullSafe(F.col("_pf_signame")))
+    counts = both.groupBy("signame").agg(F.count("rate").alias("rates"), F.first("median_hr").alias("median_hr"),
+                                         F.count_if(F.col("rate") > 2 * F.col("median_hr")).alias("implausible"))
+    return counts.withColumn("share", F.when(F.col("rates") > 0, F.col("implausible") / F.col("rates")))
+
+
+def cohort_heart_rates(rates: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Mean, smallest and largest mean rate of the patients of each diagnosis; every patient weighs the same.
+
+    Patients without a known diagnosis form a group of their own, under null.
+    """
+    each = dedupe_hr_readings(rates).select("signame", F.explode(valid_rates()).alias("rate"))
+    means = each.groupBy("signame").agg(F.avg("rate").alias("rate"))
+    return means.join(diagnoses, "signame", "left").groupBy(F.col("diagnoses").alias("diagnosis")).agg(
+        F.count(F.lit(1)).alias("patients"), F.avg("rate").alias("mean_hr"), F.min("rate").alias("min_hr"), F.max("rate").alias("max_hr"))
+
+
 def ordered_series(samples: DataFrame) -> DataFrame:
     """Position of every sample when ordered by patient, time and id."""
     return with_position(samples.select("id", "signame", "time"), ["signame", "time", "id"], name="seq")

@@ -71,6 +71,15 @@ def sampling_rates(docs: DataFrame) -> DataFrame:
     return parse_metadata_docs(docs).where(F.col("fs").isNotNull()).select("signame", "fs")
 
 
+def text_attribute(docs: DataFrame, name: str) -> DataFrame:
+    """(signame, ``name``) for patients whose metadata has a text under that key; one row per patient."""
+    found = F.try_variant_get(F.try_parse_json("content"), f"$.{name}", "variant")
+    text = F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(F.try_parse_json("content"), f"$.{name}", "string"))
+    valid = classify_metadata_docs(docs).where("ok").select("file_path", "signame").distinct()
+    named = docs.select("file_path", text.alias(name)).join(valid, "file_path").where(F.col(name).isNotNull() & F.col("signame").isNotNull())
+    return named.groupBy("signame").agg(F.min(name).alias(name))
+
+
 def attach_sampling_rate(df: DataFrame, rates: DataFrame, default_fs: float | None = None) -> DataFrame:
     """Each row gets its own patient's fs; ``default_fs`` fills patients without one."""
     joined = df.join(rates.select("signame", "fs"), "signame", "left")

@@ -45,12 +45,13 @@ def window_completeness(samples: DataFrame, rates: DataFrame, seconds: int = WIN
 
 
 def lead_segments(samples: DataFrame, seconds: int = WINDOW_SECONDS, min_samples: int = MIN_SAMPLES,
-                  leads=LEADS, clock: str = "time") -> DataFrame:
+                  leads=LEADS, clock: str = "time", times: bool = False) -> DataFrame:
     """One row per (signame, window_start, lead) with ``n`` and the lead's ``signal``.
 
     Windows are cut on ``clock`` (sample time by default, or arrival time);
     values are always ordered by sample time, ties by id. Windows with fewer
-    than ``min_samples`` rows give no segment.
+    than ``min_samples`` rows give no segment. With ``times``, the sample times
+    come along as an array of that name.
     """
     rows = F.struct("time", "id", *leads) if "id" in samples.columns else F.struct("time", *leads)
     windowed = samples.withColumn("window_start", bucket_start(clock, seconds))
@@ -58,10 +59,11 @@ def lead_segments(samples: DataFrame, seconds: int = WINDOW_SECONDS, min_samples
                .agg(F.count(F.lit(1)).cast("int").alias("n"), F.sort_array(F.collect_list(rows)).alias("_pf_rows"))
                .where(F.col("n") >= min_samples))
     per_lead = F.array(*[F.struct(F.lit(i).alias("lead"),
-                                  F.col("_pf_rows").getField(c).alias("signal"))
+                                  F.col("_pf_rows").getField(c).alias("signal"),
+                                  *[F.col("_pf_rows").getField("time").alias("times")] * times)
                          for i, c in enumerate(leads, start=1)])
     return grouped.select("signame", "window_start", "n", F.inline(per_lead)).select(
-        "signame", "window_start", "lead", "n", "signal")
+        "signame", "window_start", "lead", "n", "signal", *["times"] * times)
 
 
 def segment_maxima(samples: DataFrame, seconds: int = WINDOW_SECONDS, min_samples: int = MIN_SAMPLES,

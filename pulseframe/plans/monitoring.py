@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseframe.operators import monitor
-from pulseframe.sources.tables import RATES, SAMPLES, read_table
+from pulseframe.operators.records import text_attribute
+from pulseframe.plans.messages import SAMPLING_RATES_SQL
+from pulseframe.sources.tables import METADATA_DOCS, RATES, SAMPLES, read_table
 
 TRAILING_SECONDS = 10
 ORIGIN_MICROS = 1_709_510_400_000_000  # 2024-03-04 00:00:00 UTC
@@ -212,3 +214,38 @@ def stable_row_ids(spark: SparkSession, base: str) -> DataFrame:
     """Replay-stable surrogate id from (signame, time)."""
     samples = read_table(spark, base, SAMPLES).select("id", "signame", "time")
     return monitor.with_row_id(samples)
+
+
+def rate_plausibility(spark: SparkSession, base: str) -> DataFrame:
+    """Per patient, the share of stored rates above twice the patient's median rate."""
+    return monitor.rate_plausibility(read_table(spark, base, RATES))
+
+
+VALID_RATES_SQL = """
+each_rate AS (
+  SELECT signame, unnest([hr1, hr2, hr3]) AS rate FROM readings),
+valid_rates AS (SELECT signame, rate FROM each_rate WHERE isfinite(rate) AND rate <> -1)"""
+
+RATE_PLAUSIBILITY_SQL = "WITH readings AS (SELECT * FROM hr_readings)," + VALID_RATES_SQL + """,
+medians AS (SELECT signame, median(rate) AS median_hr FROM valid_rates GROUP BY signame),
+patients AS (SELECT DISTINCT signame FROM hr_readings)
+SELECT p.signame, count(v.rate) AS rates, any_value(m.median_hr) AS median_hr,
+       count(*) FILTER (WHERE v.rate > 2 * m.median_hr) AS implausible,
+       CASE WHEN count(v.rate) > 0 THEN count(*) FILTER (WHERE v.rate > 2 * m.median_hr) / count(v.rate) END AS share
+FROM patients p LEFT JOIN valid_rates v ON p.signame IS NOT DISTINCT FROM v.signame
+LEFT JOIN medians m ON p.signame IS NOT DISTINCT FROM m.signame
+GROUP BY p.signame"""
+
+
+def cohort_heart_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Heart rates compared between the diagnoses in the patients' metadata."""
+    diagnoses = text_attribute(read_table(spark, base, METADATA_DOCS), "diagnoses")
+    return monitor.cohort_heart_rates(read_table(spark, base, RATES), diagnoses)
+
+
+COHORT_HEART_RATES_SQL = "WITH readings AS (SELECT DISTINCT * EXCLUDE (id) FROM hr_readings)," + VALID_RATES_SQL + "," + SAMPLING_RATES_SQL + """,
+means AS (SELECT signame, avg(rate) AS rate FROM valid_rates GROUP BY signame),
+known AS (SELECT signame, min(json_extract_string(content, '$.diagnoses')) AS diagnosis FROM meta
+          WHERE json_type(content, '$.diagnoses') = 'VARCHAR' GROUP BY signame)
+SELECT diagnosis, count(*) AS patients, avg(rate) AS mean_hr, min(rate) AS min_hr, max(rate) AS max_hr
+FROM means LEFT JOIN known USING (signame) GROUP BY diagnosis"""

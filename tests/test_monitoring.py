@@ -1,5 +1,6 @@
 import pytest
 
+from pulseframe.operators import monitor
 from pulseframe.plans import monitoring as m
 from tests.compare import assert_same_rows
 
@@ -17,6 +18,8 @@ CASES = [
     (m.hr_history_nested, m.HR_HISTORY_NESTED_SQL),
     (m.dedupe_hr_readings, m.DEDUPE_HR_READINGS_SQL),
     (m.lead_failure_rates, m.LEAD_FAILURE_RATES_SQL),
+    (m.rate_plausibility, m.RATE_PLAUSIBILITY_SQL),
+    (m.cohort_heart_rates, m.COHORT_HEART_RATES_SQL),
     (m.monitor_snapshot, m.MONITOR_SNAPSHOT_SQL),
     (m.sample_gaps, m.SAMPLE_GAPS_SQL),
     (m.assign_chunks, m.ASSIGN_CHUNKS_SQL),
@@ -32,3 +35,11 @@ def test_matches_sql(spark, sf_small, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_tables, job, sql):
     assert_same_rows(job(spark, odd_tables), sql, odd_tables)
+
+
+def test_implausible_rates_are_above_twice_the_median(spark):
+    # Made up for the test: 150 is above twice the median of 73; exactly twice the median is not.
+    rows = [("a", 70.0, 72.0, -1.0), ("a", 74.0, 150.0, float("nan")), ("b", -1.0, -1.0, float("inf")), ("c", 50.0, 50.0, 100.0)]
+    found = monitor.rate_plausibility(spark.createDataFrame(rows, "signame string, hr1 double, hr2 double, hr3 double"))
+    assert sorted(tuple(r[c] for c in ("signame", "rates", "median_hr", "implausible", "share")) for r in found.collect()) == [
+        ("a", 4, 73.0, 1, 0.25), ("b", 0, None, 0, None), ("c", 3, 50.0, 0, 0.0)]
