@@ -2,8 +2,8 @@
 
 New samples are appended under ``write_path`` partitioned by 1-minute chunk;
 ``read_paths`` are earlier stores (for example the table the service started
-from). Key lookups are restricted to the chunks a micro-batch touches, which
-prunes the chunk-partitioned append part.
+from). Key lookups are restricted to the time that a micro-batch covers, which
+skips chunks of the append part and row groups of the others.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseframe.functions.timecols import MICROS_PER_SECOND, bucket_index, micros
+from pulseframe.functions.timecols import MICROS_PER_SECOND, bucket_index
 from pulseframe.streaming.sources import SAMPLE_SCHEMA
 
 CHUNK_SECONDS = 60
@@ -39,19 +39,15 @@ class SampleStore:
             return None
         return spark.read.schema(STORE_SCHEMA).parquet(self.write_path)
 
-    def keys_in_chunks(self, spark: SparkSession, chunks: list[int], key=("signame", "time")) -> DataFrame:
-        """Stored keys whose time falls in the given chunks (pruned reads)."""
+    def keys_between(self, spark: SparkSession, first: int, last: int, key=("signame", "time")) -> DataFrame:
+        """Stored keys with a time from ``first`` to ``last`` (microseconds); files outside of it are skipped."""
         key = list(key)
-        lo = min(chunks) * CHUNK_SECONDS * MICROS_PER_SECOND
-        hi = (max(chunks) + 1) * CHUNK_SECONDS * MICROS_PER_SECOND
-        parts = []
-        for path in self.read_paths:
-            base = spark.read.parquet(path)
-            in_range = base.where((micros("time") >= F.lit(lo)) & (micros("time") < F.lit(hi)))
-            parts.append(in_range.where(bucket_index("time", CHUNK_SECONDS).isin(chunks)).select(*key))
+        inside = F.col("time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        parts = [spark.read.parquet(path).where(inside).select(*key) for path in self.read_paths]
         appended = self.appended(spark)
         if appended is not None:
-            parts.append(appended.where(F.col("chunk").isin(chunks)).select(*key))
+            width = CHUNK_SECONDS * MICROS_PER_SECOND
+            parts.append(appended.where(F.col("chunk").between(first // width, last // width) & inside).select(*key))
         if not parts:
             return spark.createDataFrame([], SAMPLE_SCHEMA).select(*key)
         out = parts[0]
@@ -71,7 +67,7 @@ class SampleStore:
 
     def append(self, rows: DataFrame) -> None:
         (rows.withColumn("chunk", bucket_index("time", CHUNK_SECONDS))
-         .repartition("chunk").write.mode("append").partitionBy("chunk").parquet(self.write_path))
+         .hint("rebalance", F.col("chunk")).write.mode("append").partitionBy("chunk").parquet(self.write_path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         parts = [spark.read.parquet(p).select(*SAMPLE_COLUMNS) for p in self.read_paths]
