@@ -116,7 +116,7 @@ def _matches(text: str) -> list[tuple[int, int, str]]:
         if all(end <= a or start >= b for a, b, _ in found):
             found.append((start, end, kind))
 
-    numbers = re.search(r"\d{2}", text) or "AKIA" in text
+    numbers = re.search(r"\d", text) or "AKIA" in text
     for kind, pattern in PATTERNS.items():
         if "@" in text if kind == "email" else numbers:
             for m in pattern.finditer(text):

@@ -122,6 +122,13 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert own.rewrite("Nothing here, version 2.0.") == ("Nothing here, version 2.0.", [])
 
 
+def test_values_without_adjacent_digits_are_replaced():
+    # Made up for the test: no real address or key.
+    for kind, value in {"ip": "8.8.8.8", "secret": "a1bc2defg3hijk4lmnop"}.items():
+        new, found = personal_data.Surrogates("key").rewrite(f"see {value} there")
+        assert [e[0] for e in found] == [kind] and value not in new
+
+
 def test_leaks_are_found_whole_and_nearly_whole(spark):
     items = [LONG[:300], " ".join(LONG.split()[200:240]), "short item", "", None]
     words = items[1].split()
