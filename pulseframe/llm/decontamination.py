@@ -6,8 +6,8 @@ than the radius has bits, two fingerprints within the radius agree in a whole
 block, so looking up the blocks finds all of them. What is found is verified by
 the exact weighted Jaccard similarity of the shingles.
 
-Only windows that share a shingle with an item of their length, at the same
-place, get a fingerprint: without one the similarity would be 0. Items shorter
+A window gets a fingerprint unless the shingles that it shares with all items of
+its length together weigh too little for the least similarity. Items shorter
 than a shingle are matched as whole sequences. Null or empty items and texts
 match nothing. Upper and lower case count alike.
 """
@@ -48,12 +48,11 @@ class ItemIndex:
         every, seen = np.unique(np.concatenate([np.unique(x[2]) for x in self.items] or [np.zeros(0, np.uint64)]), return_counts=True)
         self.known, self.weight = every, 1 + np.log(max(len(self.items), 1) / np.maximum(seen, 1))
         self.new_weight = 1 + np.log(max(len(self.items), 1))
-        #: By shingle size: known shingles in order, and where each stands in which item.
-        self.places: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        #: By shingle size: known shingles in order, and the length of an item that has each.
+        self.lengths: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for size in {min(SHINGLE_WORDS, n) for _, n, _ in self.items}:
-            own = [(h, n, at) for _, n, hashes in self.items if min(SHINGLE_WORDS, n) == size for at, h in enumerate(hashes.tolist())]
-            own = sorted(set(own))
-            self.places[size] = np.array([x[0] for x in own], np.uint64), np.array([x[1] for x in own]), np.array([x[2] for x in own])
+            own = sorted({(h, n) for _, n, hashes in self.items if min(SHINGLE_WORDS, n) == size for h in hashes.tolist()})
+            self.lengths[size] = np.array([x[0] for x in own], np.uint64), np.array([x[1] for x in own])
         cuts = np.linspace(0, 64, RADIUS + 2).astype(int)
         self.blocks = [(np.uint64(a), np.uint64((1 << int(b - a)) - 1)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         self.prints = [self.simhash(x[2]) for x in self.items]
@@ -66,10 +65,14 @@ class ItemIndex:
         return [(n, k, int((own >> shift) & mask)) for k, (shift, mask) in enumerate(self.blocks)]
 
     def _weigh(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct shingles and their weights: the rarer among the items, the more."""
+        """Distinct shingles and their weights."""
         own = np.unique(hashes)
-        at = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
-        return own, np.where(self.known[at] == own, self.weight[at], self.new_weight)
+        return own, self._weights(own)
+
+    def _weights(self, hashes: np.ndarray) -> np.ndarray:
+        """Weight of each shingle: the rarer among the items, the more."""
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return np.where(self.known[at] == hashes, self.weight[at], self.new_weight)
 
     def simhash(self, hashes: np.ndarray) -> np.uint64:
         """Fingerprint whose bits are the signs of the weighted sums of the shingles' bits."""
@@ -83,6 +86,27 @@ class ItemIndex:
         both = weights[np.isin(of_a, of_b)].sum()
         return float(both / (weights.sum() + more.sum() - both))
 
+    def _windows(self, hashes: np.ndarray, hits: np.ndarray, n: int) -> list[int]:
+        """Where windows of ``n`` shingles start whose distinct hits have enough of the weight to be similar to an item."""
+        low, high = max(int(hits[0]) - 2 * n, 0), int(hits[-1]) + 2 * n
+        own, hits = hashes[low:high], hits - low
+        places, order = np.arange(len(own)), np.argsort(own, kind="stable")
+        before = np.full(len(own), -1)
+        again = own[order[1:]] == own[order[:-1]]
+        before[order[1:][again]] = order[:-1][again]
+        first = np.maximum(before, places - n) + 1
+        weights = self._weights(own)
+        shared = np.zeros(len(own))
+        shared[hits] = weights[hits]
+
+        def sums(of: np.ndarray) -> np.ndarray:
+            """Sum over the distinct shingles of each window: each counts from its first start to its own place."""
+            return np.cumsum(np.bincount(np.maximum(first, 0), of, len(own) + 1)[:-1] - np.concatenate(([0.0], of[:-1])))
+
+        # The slack covers rounding in the running sums.
+        enough = (sums(shared) >= MIN_SIMILARITY * sums(weights) - 1e-6)[:max(len(own) - n, 0) + 1]
+        return (low + np.flatnonzero(enough)).tolist()
+
     def find(self, texts: Sequence[str]) -> list[list[dict]]:
         """Items in each text, each at its best place."""
         return [x for part in slices(texts) for x in self._find(texts[part])] if self.items else [[] for _ in texts]
@@ -91,7 +115,7 @@ class ItemIndex:
         words, counts = word_hashes([text.lower() for text in texts])
         ends = np.cumsum(counts)
         best: dict[tuple[int, int], dict] = {}
-        for size, (known, lengths, places) in self.places.items():
+        for size, (known, lengths) in self.lengths.items():
             hashes, runs = shingle_hashes(words, counts, size)
             shift = np.cumsum(runs) - runs
             hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
@@ -99,10 +123,13 @@ class ItemIndex:
             low, high = np.searchsorted(known, hashes[hits]), np.searchsorted(known, hashes[hits], side="right")
             many = high - low
             at = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
-            doc, hits = np.repeat(doc, many), np.repeat(hits, many)
-            n = lengths[at]
-            first = np.clip(hits - shift[doc] - places[at], 0, np.maximum(counts[doc] - n, 0))
-            for d, start, length in np.unique(np.stack((doc, first, n), 1), axis=0).tolist():
+            doc, hits, n = np.repeat(doc, many), np.repeat(hits, many), lengths[at]
+            order = np.lexsort((n, doc))
+            doc, hits, n = doc[order], hits[order], n[order]
+            edges = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(n, prepend=-1))
+            windows = ((d, start, length) for d, length, own in zip(doc[edges].tolist(), n[edges].tolist(), np.split(hits, edges[1:]), strict=True)
+                       for start in self._windows(hashes[shift[d]:shift[d] + runs[d]], own - shift[d], length - size + 1)) if len(hits) else ()
+            for d, start, length in windows:
                 begin = int(shift[d]) + start
                 own = hashes[begin:min(begin + length - size + 1, int(shift[d] + runs[d]))]
                 mark = self.simhash(own)

@@ -5,6 +5,7 @@ import re
 import sys
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,29 @@ def test_leaks_are_found_whole_and_nearly_whole(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").isEmpty()
 
 
+def test_leaks_with_swapped_halves_are_found():
+    words = [f"v{i}" for i in range(100)]
+    item, other = " ".join(words), " ".join(f"u{i}" for i in range(80))
+    index = decontamination.ItemIndex([7], [item])
+    found = index.find([" ".join([other, *words[50:], *words[:50], other]), other, " ".join([other, *words[:50], other])])
+    assert [[(x["item_id"], x["first_word"]) for x in leaks] for leaks in found] == [[(7, 80)], [], []]
+
+
+def test_windows_are_those_that_can_be_similar():
+    # Few different words, so that shingles come again inside windows.
+    text = [f"a{i * i % 7 % 3}" for i in range(90)] + LONG.split()[:60]
+    items = [" ".join(text[i:i + 30]) for i in range(0, 90, 40)]
+    index = decontamination.ItemIndex(range(len(items)), items)
+    hashes = decontamination.shingle_hashes(*decontamination.word_hashes([" ".join(text)]), 5)[0]
+    known = index.lengths[5][0]
+    expected = []
+    for start in range(len(hashes) - 25):
+        own, weights = index._weigh(hashes[start:start + 26])
+        if weights[np.isin(own, known)].sum() >= 0.8 * weights.sum() - 1e-6:
+            expected.append(start)
+    assert index._windows(hashes, np.flatnonzero(np.isin(hashes, known)), 26) == expected != list(range(len(hashes) - 25))
+
+
 def test_targets_stop_at_three_times_the_size():
     found = mixing.targets({"a": 10, "b": 1000, None: 50, "c": 40})
     assert found["a"] == 30 and found["c"] <= 120 and found[None] <= 150
