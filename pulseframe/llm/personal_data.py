@@ -21,14 +21,43 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Given names by script and gender.
-GIVEN_NAMES = (
-    ("Maria", "Elena", "Sophie", "Claire", "Julia", "Laura", "Hannah", "Alice", "Carmen", "Lucia", "Ingrid", "Emily"),
-    ("Thomas", "Peter", "Robert", "Pierre", "Carlos", "Miguel", "Stefan", "Daniel", "Andreas", "Walter", "Henry", "Oliver"),
-    ("Анна", "Мария", "Елена", "Ольга", "Ирина", "Наталья", "Светлана", "Татьяна"),
-    ("Иван", "Сергей", "Дмитрий", "Алексей", "Андрей", "Михаил", "Николай", "Владимир"),
-)
-_ALL_NAMES = frozenset(name for names in GIVEN_NAMES for name in names)
+#: Given names by script and gender. Names that are everyday words as well, such as Will or May, are left out.
+GIVEN_NAMES = tuple(tuple(names.split()) for names in (
+    """Maria Elena Sophie Claire Julia Laura Hannah Alice Carmen Lucia Ingrid Emily Anna Anne Anja Anke Annette Antje Astrid Barbara Beate Bettina Birgit
+    Brigitte Britta Charlotte Christa Christiane Christina Christine Claudia Cornelia Daniela Dagmar Doris Elisabeth Elke Emma Erika Eva Franziska Frieda
+    Gabriele Gerda Gisela Greta Gudrun Heike Helga Helene Hilde Ilse Inge Jana Johanna Jutta Karin Katharina Katja Katrin Kerstin Klara Lea Lena Lina Luise
+    Manuela Margarete Marie Marion Marlene Martina Melanie Mia Monika Nadine Nicole Nina Petra Renate Rita Ruth Sabine Sabrina Sandra Silke Simone Sofia
+    Stefanie Susanne Sylvia Tanja Ulrike Ursula Ute Vanessa Vera Waltraud Abigail Alexandra Alison Amanda Amy Andrea Angela Ann Ashley Audrey Beth Betty
+    Brenda Caroline Carol Carolyn Catherine Cheryl Chloe Cynthia Deborah Debra Diana Diane Donna Dorothy Eleanor Elizabeth Ella Evelyn Fiona Gloria Hazel
+    Heather Helen Isabella Jacqueline Jane Janet Janice Jennifer Jessica Joan Joyce Judith Judy Julie Karen Kathleen Kathryn Kelly Kimberly Lauren Linda Lisa
+    Lucy Madison Margaret Marilyn Martha Mary Megan Melissa Michelle Nancy Natalie Olivia Pamela Patricia Rachel Rebecca Samantha Sarah Sara Sharon Shirley
+    Sophia Stephanie Susan Teresa Theresa Tiffany Victoria Virginia Wendy Zoe Adele Agathe Agnès Amélie Anaïs Aurélie Béatrice Bernadette Camille Cécile
+    Céline Chantal Chloé Clémence Colette Corinne Danielle Delphine Élise Élodie Émilie Estelle Florence Françoise Geneviève Hélène Inès Isabelle Jeanne
+    Josette Juliette Léa Louise Lucie Madeleine Manon Marguerite Martine Mathilde Monique Nathalie Odile Océane Pauline Sandrine Solange Sylvie Thérèse
+    Valérie Véronique Virginie Yvette Yvonne Alba Alejandra Alicia Amparo Ana Ángela Antonia Beatriz Blanca Carolina Catalina Concepción Cristina Dolores
+    Elvira Emilia Encarnación Esperanza Esther Fernanda Francisca Gabriela Guadalupe Inés Irene Isabel Josefa Juana Lola Lorena Lourdes Lucía Luisa Luz Marta
+    María Mariana Mercedes Miriam Montserrat Natalia Noelia Nuria Paula Pilar Raquel Rocío Rosa Rosario Silvia Sofía Sonia Susana Valentina Ximena Yolanda""",
+    """Thomas Peter Robert Pierre Carlos Miguel Stefan Daniel Andreas Walter Henry Oliver Achim Albert Alexander Armin Axel Bernd Bernhard Björn Christian
+    Christoph Detlef Dieter Dietmar Dirk Eberhard Emil Erich Ernst Felix Florian Franz Friedrich Fritz Georg Gerhard Gerd Günter Günther Gustav Hans Harald
+    Hartmut Heinrich Heinz Helmut Herbert Hermann Holger Horst Ingo Jakob Jan Jens Joachim Jochen Johann Johannes Jonas Jörg Josef Jürgen Kai Karl Karsten
+    Klaus Konrad Kurt Lars Leon Lothar Ludwig Lukas Lutz Manfred Marcel Marco Markus Martin Matthias Max Maximilian Moritz Niklas Norbert Olaf Otto Paul
+    Philipp Rainer Ralf Reinhard Rolf Rudolf Rüdiger Sebastian Siegfried Sven Theodor Thorsten Tobias Torsten Udo Ulrich Uwe Volker Werner Wilhelm Wolfgang
+    Aaron Adam Alan Andrew Anthony Arthur Benjamin Bill Bob Bobby Bradley Brandon Brian Bruce Bryan Carl Charles Christopher Craig David Dennis Donald Douglas
+    Dylan Edward Eric Ethan Eugene Frank Fred Gary George Gerald Gordon Graham Greg Gregory Harold Harry Howard Ian Jack Jacob James Jason Jeff Jeffrey
+    Jeremy Jerry Jesse Jim Joe John Johnny Jonathan Jordan Joseph Joshua Justin Keith Kenneth Kevin Kyle Larry Lawrence Liam Louis Luke Mark Matthew Michael
+    Mike Nathan Nicholas Noah Patrick Philip Phillip Ralph Randy Raymond Richard Roger Ronald Roy Russell Ryan Samuel Scott Sean Simon Stephen Steve Steven
+    Stuart Terry Timothy Tom Tony Tyler Victor Vincent Wayne William Zachary Adrien Alain André Antoine Arnaud Aurélien Baptiste Benoît Bernard Bertrand
+    Bruno Cédric Charlie Claude Clément Damien Denis Didier Dominique Édouard Émile Étienne Fabien Fabrice François Frédéric Gabriel Gaston Gérard Gilbert
+    Gilles Grégory Guillaume Guy Henri Hervé Hugo Jacques Jean Jérôme Joël Julien Laurent Léo Loïc Luc Lucas Marc Marcelin Mathieu Maurice Maxime Michel
+    Nicolas Olivier Pascal Philippe Quentin Raphaël Raymon Régis Rémi Rémy René Romain Sébastien Serge Stéphane Sylvain Théo Thibault Thierry Tristan Xavier
+    Yann Yves Adrián Agustín Alberto Alejandro Alfonso Alfredo Álvaro Andrés Ángel Antonio Arturo Cristian César Diego Domingo Eduardo Emilio Enrique Ernesto
+    Esteban Federico Felipe Fernando Francisco Gonzalo Guillermo Gustavo Héctor Ignacio Iván Jaime Javier Jesús Joaquín Jorge José Juan Julio Lorenzo Luis
+    Manuel Marcos Mario Mateo Nicolás Óscar Pablo Pedro Rafael Ramón Raúl Ricardo Roberto Rodrigo Rubén Salvador Santiago Sergio Tomás Vicente Víctor""",
+    """Анна Мария Елена Ольга Ирина Наталья Светлана Татьяна Александра Алина Алла Анастасия Валентина Валерия Вера Вероника Виктория Галина Дарья Евгения
+    Екатерина Елизавета Жанна Зинаида Зоя Инна Ксения Лариса Лидия Людмила Маргарита Марина Надежда Нина Оксана Полина Раиса София Тамара Юлия Яна""",
+    """Иван Сергей Дмитрий Алексей Андрей Михаил Николай Владимир Александр Анатолий Антон Аркадий Артём Борис Вадим Валентин Валерий Василий Виктор Виталий
+    Вячеслав Геннадий Георгий Григорий Даниил Денис Евгений Егор Игорь Илья Кирилл Константин Леонид Максим Никита Олег Павел Пётр Роман Станислав Степан Юрий"""))
+_ALL_NAMES = {name: names for names in GIVEN_NAMES for name in names}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What is looked for, in order: of two matches that overlap the earlier kind counts.
 PATTERNS = {
@@ -38,7 +67,30 @@ PATTERNS = {
     "phone": re.compile(r"(?<![\d+])(?:\+\d{1,3}[^\w\n]{1,6})?\(?\d{3}[^\w\n]{1,6}\d{3}[^\w\n]{1,6}\d{4}(?!\d)"),
     "ip": re.compile(rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)"),
 }
-_FULL_NAME = re.compile(r"\b(" + "|".join(sorted(_ALL_NAMES)) + r")(?= ([^\W\d_a-zа-я]\w+))")
+_CAPITAL = "A-ZÀ-ÖØ-ÞŒŠŽŁА-ЯЁ"
+_NAME = rf"[{_CAPITAL}](?:['’][{_CAPITAL}])?[^\W\d_]+"
+#: What may stand between two names of one person.
+_LINK = rf"(?:(?: [{_CAPITAL}]\.| (?:van|von|vom|zu|zum|zur|de|del|della|der|den|du|di|da|dos|le|la|las|los|y|ter|bin|al))* |-)"
+_NAMES = rf"({_NAME}(?:{_LINK}{_NAME}){{0,3}})"
+_FULL_NAME = re.compile(rf"\b({_NAME})(?={_LINK}({_NAME}(?:-{_NAME})*))")
+_TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Professor|Doctor|Sir|Lady|Herrn?|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señora?|Señorita|Sra?|Srta|Don|Doña|Dra|Господин|Госпожа)"
+#: Places where persons stand, whatever they are called: after titles and greetings, under closing words, in fields.
+CONTEXTS = (
+    re.compile(rf"\b(?:{_TITLE}\b\.? |M\. )(?:{_TITLE}\b\.? |med\. )*({_NAME}(?:{_LINK}{_NAME})?)"),
+    re.compile(r"\b(?:Dear|Hi|Hello|Hey|Liebe[rs]?|Hallo|Moin|Servus|Ch[eè]re?|Bonjour|Bonsoir|Salut|Querid[oa]|Estimad[oa]|Hola|Дорог(?:ой|ая)|Уважаем(?:ый|ая)|Привет),? "
+               rf"{_NAMES}(?: (?:and|und|et|y|e|и|&) {_NAMES})?(?=[ \t]*(?:[,;:!.–-]|$))", re.MULTILINE),
+    re.compile(r"(?:[Rr]egards|[Ss]incerely|[Ww]ishes|[Tt]ruly|[Ff]aithfully|Cheers|Thanks|Thank you|Love|Grüßen?|Gruß|Grüssen?|[Cc]ordialement|[Aa]micalement|[Ss]alutations"
+               r"|Bien à vous|Bises|[Ss]aludos?|[Aa]tentamente|[Cc]ordialmente|[Aa]brazos?|[Уу]важением)[ \t]*[,.!]?[ \t]*\n\s*[-–—]*[ \t]*"
+               rf"{_NAMES}[ \t]*$", re.MULTILINE),
+    re.compile(r"\b(?:(?:[Ff]ull|[Ff]irst|[Ll]ast|[Gg]iven|[Ff]amily)?[ _-]?[Nn]ame|NAME|[Ss]urname|[Vv]orname|[Nn]achname|[Nn]om|[Pp]rénom|[Nn]ombre|[Aa]pellidos?|[Ии]мя|[Фф]амилия)"
+               rf"[\"'*]*[ \t]*[:=][ \t]*[\"'*]*{_NAMES}"),
+)
+#: Capitalised words that stand where names do.
+_NO_NAMES = frozenset("""The This That These Those There Then They And But Or Of In On At To For From With By As Is Are Was Were Has Had Will Who What When Where Why How He She
+    It We You His Her My Your Our Not If So An Sir Madam Sirs All Everyone Everybody Team World Friend Friends Customer Customers Colleague Colleagues Editor Reader Readers
+    Der Die Das Den Dem Des Ein Eine Und Oder Aber Im Am Zu Von Mit Auf Ist War Hat Er Sie Es Wir Ihr Ich Damen Herren Welt Kunde Kunden Kollegen Kolleginnen Freunde Leser
+    Grüße Le La Les Un Une Et Ou Mais De Du Dans En Est Il Elle Ils Nous Vous Je Ce Monde Tous Toutes Amis Client Collègues El Los Las Una Pero Del Por Con Es Ella Yo Mundo
+    Todos Todas Amigos Cliente Señor Señora Señores Monsieur Madame Messieurs Mesdames Herr Frau Mr Mrs Ms Dr Prof""".split())
 #: Letters that may stand for one another in surnames.
 _LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 _HEX = "0123456789abcdef"
@@ -92,8 +144,7 @@ class Surrogates:
         if kind == "secret" and set(text.lower()) <= set(_HEX):
             return self._letters(kind, text, plain[:1] + ("abcdef",))
         if kind == "given":
-            names = next(names for names in GIVEN_NAMES if text in names)
-            order = sorted(names, key=lambda x: hashlib.blake2b(x.encode(), key=self.key).digest())
+            order = sorted(_ALL_NAMES[text], key=lambda x: hashlib.blake2b(x.encode(), key=self.key).digest())
             return order[(order.index(text) + 1) % len(order)]
         return self._letters(kind, text, _LETTERS if kind == "surname" else plain)
 
@@ -121,14 +172,34 @@ def _matches(text: str) -> list[tuple[int, int, str]]:
         if "@" in text if kind == "email" else numbers:
             for m in pattern.finditer(text):
                 add(*m.span(), kind)
-    if not _ALL_NAMES.isdisjoint(text.split()):
-        people = list(_FULL_NAME.finditer(text))
-        for m in people:
-            add(*m.span(1), "given")
-        for surname in sorted({m[2] for m in people}):
-            for m in re.finditer(rf"\b{surname}\b", text):
-                add(*m.span(), "surname")
-    return sorted(found)
+    return sorted(found + _persons(text, found))
+
+
+def _persons(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Names of persons outside of what was found before; surnames also where they stand alone."""
+    taken, places, surnames = sorted(found), set(), set()
+    for m in _FULL_NAME.finditer(text):
+        if m[1] in _ALL_NAMES and m[2] not in _NO_NAMES:
+            places.add(m.span(1))
+            surnames.update(re.findall(_NAME, m[2]))
+    for pattern in CONTEXTS:
+        for m in pattern.finditer(text):
+            for group in range(1, pattern.groups + 1):
+                for own in re.compile(rf"\b{_NAME}").finditer(text, *m.span(group)) if m[group] else ():
+                    if own[0] in _ALL_NAMES:
+                        places.add(own.span())
+                    else:
+                        surnames.add(own[0])
+    if surnames := surnames - _NO_NAMES:
+        places.update(m.span() for m in re.finditer(rf"\b(?:{'|'.join(sorted(surnames, key=len, reverse=True))})\b", text))
+    out, at, end = [], 0, 0
+    for a, b in sorted(places):
+        while at < len(taken) and taken[at][1] <= a:
+            at += 1
+        if a >= end and (at == len(taken) or b <= taken[at][0]):
+            out.append((a, b, "given" if text[a:b] in _ALL_NAMES else "surname"))
+            end = b
+    return out
 
 
 def _span(sizes: list[int]) -> int:

@@ -130,6 +130,20 @@ def test_values_without_adjacent_digits_are_replaced():
         assert [e[0] for e in found] == [kind] and value not in new
 
 
+@pytest.mark.parametrize(("text", "names"), [
+    ("I met John Smith and Anna Müller.", "John Smith Anna Müller"), ('"Maria Keller" (Thomas Berger)', "Maria Keller Thomas Berger"),
+    ("Jean-Pierre Dupont, Ludwig van Hoven, John F. Doyle", "Jean Pierre Dupont Ludwig Hoven John Doyle"),
+    ("Frau Dr. Özdemir kam. Özdemir ging.", "Özdemir Özdemir"), ("M. Quenard et Mme Vasseur", "Quenard Vasseur"), ("el Sr. Zubiri", "Zubiri"),
+    ("Dear Zbigniew,\nthanks", "Zbigniew"), ("Mit freundlichen Grüßen\nWenzel Okafor\n", "Wenzel Okafor"), ("nombre: Iker Zubiri", "Iker Zubiri"),
+    ("Dear Sir, Hello World! Maria était là. Anna The", ""),
+])
+def test_persons_are_found_by_name_and_context(text, names):
+    # Made up for the test: none of these is a real person.
+    new, found = personal_data.Surrogates("key").rewrite(text)
+    assert [text[a:b] for _, a, b, _ in found] == names.split()
+    assert not set(names.split()) & set(re.findall(r"\w+", new))
+
+
 def test_leaks_are_found_whole_and_nearly_whole(spark):
     items = [LONG[:300], " ".join(LONG.split()[200:240]), "short item", "", None]
     words = items[1].split()
