@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -59,14 +59,41 @@ GIVEN_NAMES = tuple(tuple(names.split()) for names in (
     Вячеслав Геннадий Георгий Григорий Даниил Денис Евгений Егор Игорь Илья Кирилл Константин Леонид Максим Никита Олег Павел Пётр Роман Станислав Степан Юрий"""))
 _ALL_NAMES = {name: names for names in GIVEN_NAMES for name in names}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-#: What is looked for, in order: of two matches that overlap the earlier kind counts.
+#: What may stand between two digits of a phone number, and of a card number.
+_GAP, _CARD_GAP = r"[ .\-/()\u00a0\u202f\u2011]{0,3}", r"[ .\-\u00a0\u202f]?"
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Dates, spans of years and decimals, which are no national phone numbers.
+_NO_PHONE = (r"(?!(?:19|20)\d\d[-/. ](?:\d\d?[-/. ]\d\d?|(?:19|20)\d\d)(?!\d))(?!\d\d?[-/. ]\d\d?[-/. ](?:19|20)\d\d(?!\d))(?!\d+\.\d{5,}(?!\d))")
+
+
+def _digits_after(start: str, n: str, gap: str = _GAP) -> str:
+    """Pattern of ``start`` and ``n`` more digits in any groups."""
+    return rf"{start}(?:{gap}\d){{{n}}}(?!\d)"
+
+
+_PHONES = (
+    # With a country code: the length is fixed for North America, France and Spain.
+    r"(?<![\d+])(?:\+|\b00)[ ]?(?:" + "|".join((
+        _digits_after("1", "10"), _digits_after(rf"3[34](?:{_GAP}\(0\))?", "9"), _digits_after(rf"(?=[1-9]){_COUNTRY}(?:{_GAP}\(0\))?", "6,12"))) + ")",
+    r"(?<![\d+])(?:\+\d{1,3}[^\w\n]{1,6})?\(?\d{3}[^\w\n]{1,6}\d{3}[^\w\n]{1,6}\d{4}(?!\d)",
+    # After a trunk 0: ten digits in pairs in France, 8 to 12 in Germany.
+    rf"(?<![\w+])(?<!\d[.\-/])\(?{_NO_PHONE}(?:" + _digits_after("0[1-9]", "4", rf"{_GAP}\d") + "|" + _digits_after("0[1-9]", "6,10") + ")",
+    # Without any prefix: ten digits in North America, nine in Spain.
+    rf"(?<![\w+])(?<!\d[.\-/])\(?{_NO_PHONE}(?:" + _digits_after(r"[2-9]\d\d", "7") + "|" + _digits_after(r"[6-9]\d", "7") + ")",
+)
+#: First digits of card numbers by length; the usual lengths come first.
+_CARD_STARTS = {16: "(?:2[2-7]|3[05]|[456])", 15: "3[47]", 14: "3[0689]", 19: "[46]", 18: "6", 17: "6", 13: "4"}
+#: What is looked for, in order: what an earlier kind has found is hidden from the later ones.
 PATTERNS = {
     "email": re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"),
     "secret": re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{16,})(?![A-Za-z0-9])"),
-    "card": re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"),
-    "phone": re.compile(r"(?<![\d+])(?:\+\d{1,3}[^\w\n]{1,6})?\(?\d{3}[^\w\n]{1,6}\d{3}[^\w\n]{1,6}\d{4}(?!\d)"),
+    "card": re.compile(r"(?<!\d)(?:(?!00[1-9]\d{10,12}(?!\d))\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"),
     "ip": re.compile(rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)"),
+    "phone": re.compile("|".join(_PHONES)),
 }
+#: Cards in other groups, by length. They count only if their check digit is right.
+_GROUPED_CARDS = tuple(re.compile(rf"(?<![\d+])(?={start})\d(?:{_CARD_GAP}\d){{{n - 1}}}(?!\d)") for n, start in _CARD_STARTS.items())
+_PHONE_PREFIX = re.compile(rf"\(?(?:(?:\+|00)[ ]?(?=[1-9]){_COUNTRY}(?:{_GAP}\(0\))?|\+\d+|0)?")
 _CAPITAL = "A-ZÀ-ÖØ-ÞŒŠŽŁА-ЯЁ"
 _NAME = rf"[{_CAPITAL}](?:['’][{_CAPITAL}])?[^\W\d_]+"
 #: What may stand between two names of one person.
@@ -133,12 +160,14 @@ class Surrogates:
             return self._letters(kind, name, plain) + "@" + ".".join([*(self._letters("domain", x, plain) for x in labels), top])
         if kind == "ip":
             return ".".join(map(str, self._permute(kind, [int(x) for x in text.split(".")], [256] * 4)))
-        if kind == "phone" and text.startswith("+"):
-            country = re.match(r"\+\d+", text)[0]
-            return country + self._letters(kind, text[len(country):], plain)
+        if kind == "phone":
+            prefix = _PHONE_PREFIX.match(text)[0]
+            return _walk(text, lambda x: prefix + self._letters(kind, x[len(prefix):], plain),
+                         lambda x: _PHONE_PREFIX.match(x)[0] == prefix and PATTERNS[kind].fullmatch(x))
         if kind == "card":
-            new = self._letters(kind, text[:-1], plain)
-            return new + str((int(text[-1]) - _check_digit(text[:-1]) + _check_digit(new)) % 10)
+            off = int(text[-1]) - _check_digit(text[:-1])
+            new = _walk(text[:-1], lambda x: self._letters(kind, x, plain), lambda x: any(p.fullmatch(x + "0") for p in (PATTERNS[kind], *_GROUPED_CARDS)))
+            return new + str((off + _check_digit(new)) % 10)
         if kind == "secret" and text.startswith("AKIA"):
             return "AKIA" + self._letters(kind, text[4:], ("".join(plain),)).upper()
         if kind == "secret" and set(text.lower()) <= set(_HEX):
@@ -159,22 +188,38 @@ class Surrogates:
         return "".join([*out, text[at:]]), done
 
 
+def _walk(text: str, step: Callable[[str], str], fits: Callable[[str], object]) -> str:
+    """Take steps of a permutation until the result fits: this is a permutation of all texts that fit, and ends at the latest at ``text``."""
+    new = step(text)
+    while new != text and not fits(new):
+        new = step(new)
+    return new
+
+
 def _matches(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of what is to be replaced, in order and without overlaps."""
     found: list[tuple[int, int, str]] = []
-
-    def add(start: int, end: int, kind: str) -> None:
-        if all(end <= a or start >= b for a, b, _ in found):
-            found.append((start, end, kind))
-
-    numbers = re.search(r"\d", text) or "AKIA" in text
+    digits, left = re.search(r"\d", text), text
     for kind, pattern in PATTERNS.items():
-        if "@" in text if kind == "email" else numbers:
-            for m in pattern.finditer(text):
-                add(*m.span(), kind)
+        if "@" in text if kind == "email" else digits or kind == "secret" and "AKIA" in text:
+            left = _hide(left, kind, pattern, found)
+            for grouped in _GROUPED_CARDS if kind == "card" else ():
+                left = _hide(left, kind, grouped, found, checked=True)
     return sorted(found + _persons(text, found))
 
 
+def _hide(text: str, kind: str, pattern: re.Pattern, found: list[tuple[int, int, str]], checked: bool = False) -> str:
+    """Add what the pattern finds, with the right check digit if ``checked``, and put line ends in its place."""
+    out, done, at = [], 0, 0
+    while m := pattern.search(text, at):
+        at = m.start() + 1
+        if not checked or _check_digit(m[0][:-1]) == int(m[0][-1]):
+            found.append((*m.span(), kind))
+            out += [text[done:m.start()], "\n" * len(m[0])]
+            done = at = m.end()
+    return "".join([*out, text[done:]])
+
+
 def _persons(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Names of persons outside of what was found before; surnames also where they stand alone."""
     taken, places, surnames = sorted(found), set(), set()

@@ -144,6 +144,34 @@ def test_persons_are_found_by_name_and_context(text, names):
     assert not set(names.split()) & set(re.findall(r"\w+", new))
 
 
+@pytest.mark.parametrize(("kind", "value"), [
+    *(("phone", x) for x in ("+33 1 23 45 67 89", "01 23 45 67 89", "01.23.45.67.89", "+33 (0)1 23 45 67 89", "0033123456789", "030 1234567", "(030) 123 45 67", "0151/23456789",
+                             "+49 30 1234567", "+49301234567", "+49 (0)30 123-4567", "612 34 56 78", "912345678", "+34 612 345 678", "5550104567", "(555) 010-4567",
+                             "555.010.4567", "+15550104567", "+44 20 7946 0958")),
+    *(("card", x) for x in ("3782 822463 10005", "3782-822463-10005", "3056 930902 5904", "4111 1111 1111 1111", "41111 11111 111111")),
+])
+def test_numbers_are_found_in_any_grouping(kind, value):
+    # Made up for the test: numbers for examples and the well-known test cards.
+    own = personal_data.Surrogates("key")
+    new, found = own.rewrite(f"see {value}, or 12 {value}")
+    assert [(e[0], e[2] - e[1]) for e in found][:1] == [(kind, len(value))] and value not in new
+    assert re.sub(r"\d", "9", found[0][3]) == re.sub(r"\d", "9", value)
+    assert [e[0] for e in own.rewrite(found[0][3])[1]] == [kind]
+
+
+def test_phone_surrogates_differ():
+    own = personal_data.Surrogates("key")
+    for form in ("030 1{:06}", "{:09}", "61{:07}"):
+        values = [form.format(i * 317) for i in range(2000)]
+        values = [x for x in values if personal_data.PATTERNS["phone"].fullmatch(x)]
+        assert len({own.value("phone", x) for x in values}) == len(values)
+
+
+def test_other_numbers_stay():
+    for text in ("on 2024-01-15 10:30", "on 01.02.2024 10:30", "on 28.12.2024 1030", "1990-1995 and 2019-2020 12", "3.14159265 and 98.7654321", "1,234,567,890 or 1 000 000", "12 15 18 22 31"):
+        assert personal_data.Surrogates("key").rewrite(text) == (text, [])
+
+
 def test_leaks_are_found_whole_and_nearly_whole(spark):
     items = [LONG[:300], " ".join(LONG.split()[200:240]), "short item", "", None]
     words = items[1].split()
