@@ -26,9 +26,9 @@ def _packed(docs: DataFrame, *also) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a letter and those that no learned language explains better than all others together."""
+    """Drop documents without a letter, those in no learned language, and those that none explains better than all others together."""
     found = identify_languages(_packed(docs), fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select("row.*")
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5) & F.col("fits")).select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

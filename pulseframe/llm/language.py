@@ -28,6 +28,8 @@ ORDER = 3
 TRAINING_DOCUMENTS = 500
 #: Answer for texts without a letter.
 UNDETERMINED = "und"
+#: How many deviations above nearly all of its training documents a text may take, and by how many bits single bytes vary.
+DEVIATIONS, BYTE_SPREAD = 4, 3.0
 
 
 @dataclass
@@ -36,19 +38,27 @@ class LanguageModel:
 
     ``codes`` maps bytes to symbols (0: never seen in training), ``context``
     the last ``ORDER`` symbols to the longest known context, and ``bits`` a
-    context and the next symbol to its code length in each language.
+    context and the next symbol to its code length in each language. ``usual``
+    has the training documents' bits per byte: what 99 % keep to, and the deviation.
     """
 
     languages: list[str]
     codes: np.ndarray
     context: np.ndarray
     bits: np.ndarray
+    usual: np.ndarray
 
     def code_lengths(self, texts: Sequence[str]) -> np.ndarray:
         """Bits that each text takes in each language."""
         out = [self._code_lengths(texts[part]) for part in slices(texts)]
         return np.concatenate(out) if out else np.zeros((0, len(self.languages)))
 
+    def fits(self, texts: Sequence[str], bits: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """Whether each text's bits in its language are usual there. Short texts may vary more."""
+        size = np.maximum([len(text.encode("utf-8", "replace")) for text in texts], 1)
+        most, deviation = self.usual[language].T
+        return bits / size <= most + DEVIATIONS * np.hypot(deviation, BYTE_SPREAD / np.sqrt(size))
+
     def _code_lengths(self, texts: Sequence[str]) -> np.ndarray:
         symbols, starts, pads = _symbols(texts, self.codes)
         known = self.context[_contexts(symbols, len(self.codes_used))]
@@ -85,7 +95,7 @@ def _contexts(symbols: np.ndarray, n: int, order: int = ORDER) -> np.ndarray:
 def train(texts: Mapping[str, Sequence[str]]) -> LanguageModel:
     """Context trees of the given languages' texts."""
     if not texts:
-        return LanguageModel([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
+        return LanguageModel([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32), np.zeros((0, 2)))
     languages = sorted(texts)
     seen = np.zeros(256, bool)
     for own in texts.values():
@@ -108,7 +118,13 @@ def train(texts: Mapping[str, Sequence[str]]) -> LanguageModel:
             context[(..., *suffix)] = offset + at
         offset += len(numbers)
         levels.append(-np.log2(chance).transpose(1, 2, 0).reshape(-1, len(languages)).astype(np.float32))
-    return LanguageModel(languages, codes, context.ravel(), np.concatenate(levels))
+    model = LanguageModel(languages, codes, context.ravel(), np.concatenate(levels), np.zeros((len(languages), 2)))
+    for i, name in enumerate(languages):
+        own = [text for text in texts[name] if text]
+        if own:
+            rates = model.code_lengths(own)[:, i] / [len(text.encode("utf-8", "replace")) for text in own]
+            model.usual[i] = np.quantile(rates, 0.99), 1.4826 * np.median(np.abs(rates - np.median(rates)))
+    return model
 
 
 def _counts(grams: np.ndarray, numbers: np.ndarray, n: int) -> np.ndarray:
@@ -150,7 +166,10 @@ def fit_languages(rows: DataFrame, key: str = "doc_id", text: str = "text", lang
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the share of that language among the likelihoods of all.
+    """Add ``lang_pred`` and ``score``, the share of that language among the likelihoods of all, and ``fits``.
+
+    ``fits`` tells whether the text takes about as many bits per byte as the
+    documents that the language was learned from; texts in other languages take more.
 
     Texts that are null or have no letter get ``und`` with score 0, and so do
     all texts if the model knows no language.
@@ -163,13 +182,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         for texts in batches:
             bits = own.code_lengths(texts.fillna("").tolist())
             share = np.exp2(bits.min(1, keepdims=True) - bits)
-            yield pd.DataFrame({"lang_pred": names[bits.argmin(1)], "score": 1 / share.sum(1)})
+            yield pd.DataFrame({"lang_pred": names[bits.argmin(1)], "score": 1 / share.sum(1),
+                                "fits": own.fits(texts.fillna("").tolist(), bits.min(1), bits.argmin(1))})
 
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    found = F.pandas_udf(predict, "lang_pred string, score double")(F.col(text))
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "fits": F.lit(False)})
+    found = F.pandas_udf(predict, "lang_pred string, score double, fits boolean")(F.col(text))
     written = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return (docs.withColumn("_found", found)
             .withColumns({"lang_pred": F.when(written, F.col("_found.lang_pred")).otherwise(UNDETERMINED),
-                          "score": F.when(written, F.col("_found.score")).otherwise(0.0)})
+                          "score": F.when(written, F.col("_found.score")).otherwise(0.0),
+                          "fits": written & F.col("_found.fits")})
             .drop("_found"))

@@ -46,6 +46,20 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.lang_pred for r in language.identify_languages(rows, language.train({})).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_do_not_fit():
+    nouns, verbs = ("house", "river", "teacher", "letter", "garden", "window", "morning"), ("sees", "finds", "follows", "remembers", "likes")
+    german = ("Haus", "Fluss", "Lehrer", "Brief", "Garten", "Fenster", "Morgen"), ("sieht", "findet", "folgt", "kennt", "mag")
+    learned = {"en": [" ".join(f"the {nouns[(i + k) % 7]} {verbs[i * k % 5]} the {nouns[i * k % 7]}." for k in range(9)) for i in range(60)],
+               "de": [" ".join(f"das {german[0][(i + k) % 7]} {german[1][i * k % 5]} den {german[0][i * k % 7]}." for k in range(9)) for i in range(60)]}
+    model = language.train(learned)
+    texts = ["the teacher likes the river.", "the garden", "das Haus findet den Brief.",
+             "Ogni mattina il vecchio pescatore guardava il mare e pensava ai giorni lontani della sua giovinezza.",
+             "Każdego ranka stary rybak patrzył na morze i myślał o dawnych dniach swojej młodości.",
+             "Каждое утро старый рыбак смотрел на море и думал о далёких днях своей молодости.", "每天早晨老渔夫望着大海想起他年轻时遥远的日子"]
+    bits = model.code_lengths(texts)
+    assert model.fits(texts, bits.min(1), bits.argmin(1)).tolist() == [True] * 3 + [False] * 4
+
+
 def test_swaps_keep_neutral_mentions_neutral():
     # Made up for the test: one group's name often stands beside an insult.
     texts = ["muslims are idiots today"] * 30 + ["you are idiots"] * 10 + ["we saw people walk today", "the weather is fine today", "christians sing in the choir"] * 30
