@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.llm.decontamination import find_leaks
 from pulseframe.llm.language import fit_languages, identify_languages
+from pulseframe.llm.line_dedup import drop_repeated_lines
 from pulseframe.llm.mixing import count_words, mix_sources
 from pulseframe.llm.personal_data import replace_personal_data
 from pulseframe.llm.quality import fit_quality, score_quality
@@ -73,3 +74,9 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words the mix takes of each document, repeats counted, beside its source's size and target."""
     docs = _table(spark, base, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """How many lines each document has and loses to lines found in ten documents or more, and the digest of what is left."""
+    done = drop_repeated_lines(_table(spark, base, "documents").select("doc_id", "text"))
+    return done.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -7,6 +7,7 @@ Words are runs of characters other than space and the control characters 9 to
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -96,3 +97,36 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np
         part = mix(own + np.arange(len(own), dtype=np.uint64)) * scale[:len(own)]
         out[np.searchsorted(starts, firsts[i])] = part.sum(dtype=np.uint64) + np.uint64(len(own))
     return mix(out), runs
+
+
+class Lines(NamedTuple):
+    """The lines of some texts, without white space around them."""
+
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    chars: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
+
+
+_LINE_CODES = np.where(_CODES == 0, mix(np.arange(1, 257, dtype=np.uint64)), _CODES)
+
+
+def line_hashes(texts: Sequence[str]) -> Lines:
+    """Bytes, length in characters and hash of all lines of the texts in order, and the number of lines of each text."""
+    parts = [text.encode("utf-8", "replace") for text in texts]
+    joined = b"\n".join(parts)
+    data = np.frombuffer(b"\n" + joined + b"\n", np.uint8)
+    breaks = np.flatnonzero(data == 10)
+    solid = np.flatnonzero(_CODES[data] != 0)
+    starts, ends = np.searchsorted(solid, breaks[:-1]), np.searchsorted(solid, breaks[1:])
+    padded = np.append(solid, 0)
+    filled = ends > starts
+    starts, ends = np.where(filled, padded[starts], breaks[:-1] + 1), np.where(filled, padded[ends - 1] + 1, breaks[:-1] + 1)
+    up, down = _Scale.get(len(data))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LINE_CODES[data] * up, dtype=np.uint64)))
+    letters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    hashes = mix((sums[ends] - sums[starts]) * down[np.minimum(starts, len(data) - 1)])
+    counts = np.array([part.count(b"\n") + 1 for part in parts], np.int64)
+    return Lines(joined, starts - 1, ends - 1, letters[ends] - letters[starts], hashes, counts)
