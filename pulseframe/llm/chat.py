@@ -52,14 +52,31 @@ def flatten_parts(turns: DataFrame, parts: str = "parts") -> DataFrame:
     """
     kept = F.coalesce(F.col(parts), F.array().cast(PART_TYPE))
     attached = F.filter(kept, lambda p: F.coalesce(_visit(p).isNotNull(), F.lit(False)))
-    body = F.transform(kept, lambda p, i: F.when(
-        _visit(p).isNotNull(),
-        F.concat(F.lit("<|"), p["type"], F.lit(":"), F.size(F.filter(F.slice(kept, F.lit(1), i), lambda q: _visit(q).isNotNull())).cast("string"), F.lit("|>")),
-    ).otherwise(escape(F.coalesce(p["text"], F.lit("")))))
-    return turns.withColumns({"body": F.array_join(body, ""),
+
+    def add(said: Column, part: Column) -> Column:
+        """Texts stay open until an attachment follows, so that a control string cut in two is escaped as well."""
+        mark = F.concat(F.lit("<|"), part["type"], F.lit(":"), said["n"].cast("string"), F.lit("|>"))
+        found = _visit(part).isNotNull()
+        return F.struct(F.when(found, F.concat(said["done"], escape(said["open"]), mark)).otherwise(said["done"]).alias("done"),
+                        F.when(found, F.lit("")).otherwise(F.concat(said["open"], F.coalesce(part["text"], F.lit("")))).alias("open"),
+                        F.when(found, said["n"] + 1).otherwise(said["n"]).alias("n"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"), F.lit(0).alias("n"))
+    body = F.aggregate(kept, start, add, lambda said: F.concat(said["done"], escape(said["open"])))
+    return turns.withColumns({"body": body,
                               "attachments": F.transform(attached, lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), _visit(p).alias("tokens")))})
 
 
+def _one_line(role: Column) -> Column:
+    """A role without line breaks, as its line ends where the text begins."""
+    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def _as_given(role: Column) -> Column:
+    """Undo ``_one_line``."""
+    return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", parts: str = "parts") -> DataFrame:
     """One row per conversation: ``formatted``, the spans that count for the loss, and all attachments.
 
@@ -68,7 +85,7 @@ def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "tu
     holds start (from 1) and length, in characters, of each assistant body.
     """
     flat = flatten_parts(turns, parts).select(key, F.struct(
-        F.col(turn).alias("turn"), escape(F.coalesce(F.col(role), F.lit(""))).alias("role"), "body", "attachments").alias("said"))
+        F.col(turn).alias("turn"), escape(_one_line(F.coalesce(F.col(role), F.lit("")))).alias("role"), "body", "attachments").alias("said"))
     said = F.col("said")
     whole = flat.groupBy(key).agg(F.array_sort(F.collect_list("said"), _earlier).alias("said"))
     heads = F.transform(said, lambda t: F.concat(F.lit(_OPEN), t["role"], F.lit("\n")))
@@ -95,7 +112,7 @@ def read_turns(formatted: Column) -> Column:
     """Role and text of every turn of a formatted conversation, unescaped; placeholders stay."""
     pieces = F.filter(F.split(formatted, r"<\|turn\|>", -1), lambda x: x != "")
     return F.transform(pieces, lambda x: F.struct(
-        unescape(F.substring_index(x, "\n", 1)).alias("role"),
+        _as_given(unescape(F.substring_index(x, "\n", 1))).alias("role"),
         unescape(F.substr(x, F.locate("\n", x) + 1, F.char_length(x) - F.locate("\n", x) - len(_CLOSE))).alias("text")))
 
 

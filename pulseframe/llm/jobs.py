@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pulseframe.llm.set_join import link_similar
 from pulseframe.llm.token_counts import count_tokens, read_vocabulary
 from pulseframe.llm.toxicity import fit_toxicity, score_toxicity
 
-#: Session setting with the key of the surrogates. Set a secret one where texts are to be shared.
+#: Session setting with the secret key of the surrogates. Set one to get the same surrogates in other sessions.
 SURROGATE_KEY = "spark.pulseframe.surrogateKey"
 
 
@@ -26,6 +27,13 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates; where none is set, a random one is drawn and set."""
+    if not spark.conf.get(SURROGATE_KEY, ""):
+        spark.conf.set(SURROGATE_KEY, secrets.token_hex(32))
+    return spark.conf.get(SURROGATE_KEY)
+
+
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Chance that each document is toxic. Every fifth document is held out from training."""
     docs, out = _table(spark, base, "documents").select("doc_id", "text"), held_out("doc_id", 5, 0)
@@ -55,7 +63,7 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Every text with surrogates for personal data, and what was replaced."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, spark.conf.get(SURROGATE_KEY, "pulseframe"))
+    return replace_personal_data(docs, surrogate_key(spark))
 
 
 def document_tokens(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:

@@ -63,6 +63,8 @@ def _prove(leaves: DataFrame, most: int, fanout: int) -> DataFrame:
         inside = (F.col("from") <= F.col("first")) & (F.col("last") <= F.col("to"))
         done = nodes.withColumn("bucket", _bucket(width)).join(above, ["part", "bucket"]).where(inside).select(*nodes.columns, "top", proof.alias("proof"))
         width //= fanout
+        if levels and len(levels) % 4 == 0:
+            done = done.checkpoint()
     return done
 
 

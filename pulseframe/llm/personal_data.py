@@ -85,7 +85,7 @@ _PHONES = (
 _CARD_STARTS = {16: "(?:2[2-7]|3[05]|[456])", 15: "3[47]", 14: "3[0689]", 19: "[46]", 18: "6", 17: "6", 13: "4"}
 #: What is looked for, in order: what an earlier kind has found is hidden from the later ones.
 PATTERNS = {
-    "email": re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"),
+    "email": re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+"),
     "secret": re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{16,})(?![A-Za-z0-9])"),
     "card": re.compile(r"(?<!\d)(?:(?!00[1-9]\d{10,12}(?!\d))\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"),
     "ip": re.compile(rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)"),
@@ -121,6 +121,8 @@ _NO_NAMES = frozenset("""The This That These Those There Then They And But Or Of
 #: Letters that may stand for one another in surnames.
 _LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 _HEX = "0123456789abcdef"
+#: Longer values are not kept in memory.
+_KNOWN_CHARS = 100
 
 
 class Surrogates:
@@ -128,19 +130,25 @@ class Surrogates:
 
     def __init__(self, key: str):
         self.key = hashlib.blake2b(key.encode(), digest_size=32).digest()
-        self.value = lru_cache(100_000)(self._value)
+        self._known = lru_cache(100_000)(self._value)
+
+    def value(self, kind: str, text: str) -> str:
+        """Surrogate of a value; only short ones are kept for the next time."""
+        return (self._known if len(text) <= _KNOWN_CHARS else self._value)(kind, text)
 
     def _permute(self, kind: str, digits: list[int], sizes: list[int]) -> list[int]:
-        """Another list of the same sizes; for each kind and sizes this is a permutation."""
+        """Another list of the same sizes; for each kind and sizes this is a permutation.
+
+        In turns, each half is moved on by a keyed stream that the other half sets.
+        """
         half = len(digits) // 2
-        sides = [_number(digits[:half], sizes[:half]), _number(digits[half:], sizes[half:])]
-        spans = [_span(sizes[:half]), _span(sizes[half:])]
+        sides, spans = [digits[:half], digits[half:]], [sizes[:half], sizes[half:]]
+        start = self.key + hashlib.sha256(f"{kind}|{sizes}".encode()).digest()
         for turn in range(8):
             side = turn % 2
-            seed = f"{kind}|{sizes}|{turn}|{sides[1 - side]}".encode()
-            add = int.from_bytes(hashlib.blake2b(seed, key=self.key, digest_size=64).digest(), "big")
-            sides[side] = (sides[side] + add) % spans[side]
-        return _digits(sides[0], sizes[:half]) + _digits(sides[1], sizes[half:])
+            stream = hashlib.shake_256(start + bytes([turn, *sides[1 - side]])).digest(len(sides[side]))
+            sides[side] = [(d + s) % n for d, s, n in zip(sides[side], stream, spans[side], strict=True)]
+        return sides[0] + sides[1]
 
     def _letters(self, kind: str, text: str, alphabets: tuple[str, ...]) -> str:
         """Permute the letters and digits of a text, each within its alphabet and in its case."""
@@ -247,28 +255,6 @@ def _persons(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, in
     return out
 
 
-def _span(sizes: list[int]) -> int:
-    out = 1
-    for n in sizes:
-        out *= n
-    return out
-
-
-def _number(digits: list[int], sizes: list[int]) -> int:
-    out = 0
-    for d, n in zip(digits, sizes, strict=True):
-        out = out * n + d
-    return out
-
-
-def _digits(number: int, sizes: list[int]) -> list[int]:
-    out = []
-    for n in reversed(sizes):
-        number, d = divmod(number, n)
-        out.append(d)
-    return out[::-1]
-
-
 def _check_digit(digits: str) -> int:
     """Luhn check digit of a card number without its last digit."""
     own = [int(c) for c in digits if c.isdigit()][::-1]

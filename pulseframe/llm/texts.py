@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 #: Texts are worked through in slices of about this many characters.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
