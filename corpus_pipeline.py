@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.decontamination import find_leaks
-from pulseframe.llm.jobs import SURROGATE_KEY
+from pulseframe.llm.jobs import surrogate_key
 from pulseframe.llm.language import UNDETERMINED, fit_languages, identify_languages
 from pulseframe.llm.mixing import count_words, mix_sources
 from pulseframe.llm.personal_data import replace_personal_data
 from pulseframe.llm.set_join import link_similar
 from pulseframe.operators.joins import broadcast_if_small
-from pulseframe.session import scratch_path
+from pulseframe.session import scratch_path, shared_dir
 
 
 def _packed(docs: DataFrame, *also) -> DataFrame:
@@ -32,9 +32,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies, and repeated rows once."""
     others = link_similar(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(broadcast_if_small(others), docs["doc_id"] == F.col("_other"), "left_anti")
+    kept = docs.join(broadcast_if_small(others), docs["doc_id"] == F.col("_other"), "left_anti")
+    # Few ids are repeated, if any; only their rows are moved to be compared.
+    again = broadcast_if_small(docs.groupBy(F.col("doc_id").alias("_again")).count().where("count > 1").select("_again"))
+    repeated = kept["doc_id"].eqNullSafe(F.col("_again"))
+    return kept.join(again, repeated, "left_anti").union(kept.join(again, repeated, "left_semi").distinct())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -45,15 +49,21 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
-    done = replace_personal_data(_packed(docs), spark.conf.get(SURROGATE_KEY, "pulseframe"))
+    done = replace_personal_data(_packed(docs), surrogate_key(spark))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return done.select(*(new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Repeat and drop documents so that every source comes near its target; ``copy`` counts from 1."""
-    sized = _packed(docs, "doc_id", "source", count_words(F.col("text")).alias("size")).drop("text")
-    return mix_sources(sized).where("copies > 0").select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """Repeat and drop documents so that every source comes near its target; ``copy`` counts from 1.
+
+    Only ids, sources and sizes are mixed; texts are not moved for it. Rows that share an id are taken equally often.
+    """
+    shared_dir(spark)
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size")).checkpoint()
+    taken = mix_sources(sized).groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0").checkpoint()
+    mixed = docs.join(broadcast_if_small(taken), docs["doc_id"].eqNullSafe(F.col("_taken")))
+    return mixed.select(*(docs[c] for c in docs.columns if c != "copy"), F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
 
 
 STAGES = [
