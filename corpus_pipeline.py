@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies, and repeated rows once."""
-    others = link_similar(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("_other")).distinct()
+    others = link_similar(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("_other")).distinct().checkpoint()
     kept = docs.join(broadcast_if_small(others), docs["doc_id"] == F.col("_other"), "left_anti")
     # Few ids are repeated, if any; only their rows are moved to be compared.
     again = broadcast_if_small(docs.groupBy(F.col("doc_id").alias("_again")).count().where("count > 1").select("_again"))
