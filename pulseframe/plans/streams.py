@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseframe.operators.alerts import hourly_runs, join_runs
 from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.operators.records import sampling_rates
 from pulseframe.session import scratch_path
@@ -57,6 +58,30 @@ def live_latest_hr(spark: SparkSession, base: str, work: str | None = None) -> D
     return sink.current(spark, ["signame"]).select("signame", "time", "batchnum", "avg_hr")
 
 
+def live_rate_alerts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Alerts for patients whose heart rate stays too fast or too slow, updated as readings arrive in any order."""
+    work = work or scratch_path(spark, "alerts")
+    sink = live.RateAlerts(work)
+    rates = read_table_stream(spark, base, RATE_SCHEMA, glob=f"{RATES}.parquet")
+    live.rate_alert_stream(rates, sink, f"{work}/checkpoint", trigger=ONCE).awaitTermination()
+    found = sink.current(spark)
+    return join_runs(hourly_runs(read_table(spark, base, RATES).limit(0))) if found is None else found
+
+
+LIVE_RATE_ALERTS_SQL = """
+WITH once AS (SELECT signame, time, batchnum, hr1, hr2, hr3, min(id) AS id FROM hr_readings GROUP BY ALL),
+rated AS (SELECT *, list_avg(list_filter([hr1, hr2, hr3], lambda x: isfinite(x) AND x <> -1)) AS rate FROM once),
+kinds AS (SELECT *, CASE WHEN rate > 100 THEN 'fast' WHEN rate < 60 THEN 'slow' ELSE 'normal' END AS kind
+          FROM rated WHERE rate IS NOT NULL AND signame IS NOT NULL AND time IS NOT NULL),
+marked AS (SELECT *, CASE WHEN kind = lag(kind) OVER w AND epoch_us(time) - epoch_us(lag(time) OVER w) <= 300000000
+                          THEN 0 ELSE 1 END AS begins
+           FROM kinds WINDOW w AS (PARTITION BY signame ORDER BY time, batchnum, id)),
+runs AS (SELECT *, sum(begins) OVER (PARTITION BY signame ORDER BY time, batchnum, id ROWS UNBOUNDED PRECEDING) AS run FROM marked)
+SELECT signame, kind, min(time) AS start_time, max(time) AS end_time, count(*) AS readings,
+       CASE kind WHEN 'fast' THEN max(rate) ELSE min(rate) END AS peak
+FROM runs WHERE kind <> 'normal' GROUP BY signame, run, kind HAVING count(*) >= 3"""
+
+
 def stream_heart_rates(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Rate rows appended by the event-time heart-rate stream for closed windows."""
     work = work or scratch_path(spark, "stream-hr")

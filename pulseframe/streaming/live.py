@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseframe.functions.rates import RATE_COLUMNS, average_hr
 from pulseframe.functions.timecols import bucket_index, bucket_start
 from pulseframe.operators import messages as msg
+from pulseframe.operators.alerts import HOUR, hourly_runs, join_runs
+from pulseframe.streaming.parts import ReplacedParts
 
 
 class UpsertLog:
@@ -112,3 +114,35 @@ def console_preview(messages: DataFrame, n: int = 10) -> StreamingQuery:
     """The plain console sink variant for interactive use."""
     parsed = msg.valid_rows(msg.classify_messages(messages), ("signame", "time", "ecg1", "ecg2", "ecg3"))
     return parsed.writeStream.format("console").option("numRows", n).option("truncate", False).start()
+
+
+class RateAlerts:
+    """foreachBatch sink that keeps alerts right for readings in any order.
+
+    Readings are stored by hour. The runs of the hours that a batch touches are
+    worked out anew from their stored readings, so late and repeated readings count
+    as if they had come in order.
+    """
+
+    def __init__(self, path: str):
+        self.readings = f"{path}/readings"
+        self.runs = ReplacedParts(f"{path}/runs", "hour")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("hour", bucket_index("time", HOUR)).where("hour is not null").persist()
+        hours = [r.hour for r in rows.select("hour").distinct().collect()]
+        if hours:
+            rows.write.mode("append").partitionBy("hour").parquet(self.readings)
+            stored = batch.sparkSession.read.parquet(self.readings).where(F.col("hour").isin(hours))
+            self.runs.replace(hourly_runs(stored), batch_id)
+        rows.unpersist()
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        """All alerts so far; None before the first reading."""
+        runs = self.runs.current(spark)
+        return None if runs is None else join_runs(runs)
+
+
+def rate_alert_stream(rates: DataFrame, sink: RateAlerts, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    return (rates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "60 seconds"})).start())
