@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.functions.timecols import bucket_start
+from pulseframe.functions.timecols import bucket_index, bucket_start
 from pulseframe.operators import detection as dt
 from pulseframe.operators import messages as msg
 from pulseframe.operators.beats import explode_positions
@@ -18,7 +18,9 @@ from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.operators.records import sampling_rates
 from pulseframe.operators.segments import MIN_SAMPLES, lead_segments
 from pulseframe.plans.messages import CLASSIFIED_MESSAGES_SQL
+from pulseframe.session import scratch_path, shared_dir
 from pulseframe.sources.tables import MESSAGES, METADATA_DOCS, RATES, SAMPLES, read_table
+from pulseframe.streaming.parts import ReplacedParts
 
 WINDOW_SECONDS = 60
 
@@ -65,7 +67,7 @@ def arrival_window_heart_rates(spark: SparkSession, base: str) -> DataFrame:
         F.min_by(F.struct("broker_time", "ecg1", "ecg2", "ecg3"),
                  F.struct("broker_time", "kafka_partition", "kafka_offset")).alias("_pf_m"))
     samples = first.select("signame", "time", "_pf_m.*")
-    windows = lead_segments(samples, WINDOW_SECONDS, clock="broker_time").join(_fs(spark, base), "signame")
+    windows = lead_segments(samples, WINDOW_SECONDS, clock="broker_time").join(_fs(spark, base), "signame", "left")
     return dt.heart_rates(windows, WINDOW_SECONDS, mask="zero")
 
 
@@ -119,3 +121,44 @@ def recompute_missing_rates(spark: SparkSession, base: str) -> DataFrame:
     wanted = samples.withColumn("window_start", bucket_start("time", WINDOW_SECONDS)).join(missing, ["signame", "window_start"], "left_semi")
     segments = lead_segments(wanted.drop("window_start"), WINDOW_SECONDS).join(_fs(spark, base), "signame", "left")
     return dt.heart_rates(segments, WINDOW_SECONDS, mask="zero")
+
+
+def refreshed_rates(samples: DataFrame, rates: DataFrame, fs: DataFrame) -> DataFrame:
+    """One row per patient and minute that has enough samples or a rate row.
+
+    Minutes with enough samples get rates from them; the others keep the values
+    of their latest rate row. ``samples`` are distinct in patient and time.
+    """
+    minute = bucket_start("time", WINDOW_SECONDS).alias("window_start")
+    counts = samples.groupBy("signame", minute).agg(F.count(F.lit(1)).alias("samples"))
+    new = dt.heart_rates(lead_segments(samples, WINDOW_SECONDS).join(fs, "signame", "left"), WINDOW_SECONDS).select(
+        "signame", "window_start", F.struct("hr1", "hr2", "hr3").alias("new"))
+    ended = F.timestamp_micros(F.unix_micros(bucket_start("time", WINDOW_SECONDS)) - F.lit(WINDOW_SECONDS * 1_000_000))
+    old = rates.groupBy("signame", ended.alias("window_start")).agg(F.max_by(F.struct("hr1", "hr2", "hr3"), F.struct("time", "id")).alias("old"))
+    both = counts.join(new, ["signame", "window_start"], "left").join(old, ["signame", "window_start"], "full")
+    chosen = both.where("new is not null or old is not null").withColumn("hr", F.coalesce("new", "old"))
+    return chosen.select("signame", "window_start", F.coalesce("samples", F.lit(0)).cast("long").alias("samples"), F.col("new").isNotNull().alias("recomputed"), "hr.*")
+
+
+def refresh_heart_rates(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The rate table, brought up to date with every sample that has arrived, in the store or on the topic.
+
+    The table is kept by hour under ``path``. Only hours with a changed row are
+    replaced, so a second run on the same input writes nothing.
+    """
+    shared_dir(spark)
+    stored = read_table(spark, base, SAMPLES).select("signame", "time", F.struct("ecg1", "ecg2", "ecg3").alias("leads"), F.struct(F.lit(0).alias("sent"), F.col("id").alias("order")).alias("rank"))
+    sent = msg.first_per_key(msg.parsed_messages(read_table(spark, base, MESSAGES))).select(
+        "signame", "time", F.struct("ecg1", "ecg2", "ecg3").alias("leads"), F.struct(F.lit(1).alias("sent"), F.lit(0).cast("long").alias("order")).alias("rank"))
+    samples = stored.union(sent).groupBy("signame", "time").agg(F.min_by("leads", "rank").alias("leads")).select("signame", "time", "leads.*")
+    known = broadcast_if_small(sampling_rates(read_table(spark, base, METADATA_DOCS)).where("fs > 0"))
+    table = ReplacedParts(path or scratch_path(spark, "rates"), "hour")
+    rows = refreshed_rates(samples, read_table(spark, base, RATES), known).withColumn("hour", bucket_index("window_start", 3600)).checkpoint()
+    present = table.current(spark)
+    if present is not None:
+        present = present.select(*rows.columns)
+        changed = rows.exceptAll(present).union(present.exceptAll(rows)).select("hour").distinct()
+        rows = rows.join(broadcast_if_small(changed), "hour", "left_semi")
+    if not rows.isEmpty():
+        table.replace(rows)
+    return rows.drop("hour") if table.current(spark) is None else table.current(spark).drop("hour")

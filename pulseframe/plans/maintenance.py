@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseframe.operators import maintenance as mt
@@ -28,19 +30,31 @@ FROM stored_samples"""
 def archive_and_expire(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Archive first, then drop fully archived chunks older than the retention cutoff.
 
-    Returns the rows left in the new store version.
+    Returns the store as readers see it afterwards.
     """
     work = out_dir or scratch_path(spark, "maintenance")
-    samples = read_table(spark, base, SAMPLES)
+    name = f"samples_{uuid.uuid4().hex}"
+    mt.write_store(read_table(spark, base, SAMPLES), f"{work}/store")
+    samples = mt.open_store(spark, name, f"{work}/store")
     archive = mt.archive_samples(samples, f"{work}/dumps", AS_OF_MICROS)
     archived = mt.files.read_csv_archive(spark, archive.path, samples.select(*mt.SAMPLE_COLUMNS).schema)
-    drop = mt.expirable_chunks(samples, archived, AS_OF_MICROS, RETENTION_SECONDS)
-    remaining = mt.expire_samples(samples, drop)
-    store = f"{work}/store"
-    mt.write_store_version(remaining, store)
-    return spark.read.parquet(store).select(*mt.SAMPLE_COLUMNS)
+    mt.expire_chunks(spark, name, mt.expirable_chunks(samples, archived, AS_OF_MICROS, RETENTION_SECONDS))
+    return spark.table(name).select(*mt.SAMPLE_COLUMNS)
 
 
 ARCHIVE_AND_EXPIRE_SQL = f"""
 SELECT id, batchnum, signame, time, ecg1, ecg2, ecg3 FROM stored_samples
 WHERE (CAST(floor(epoch_us(time) / 60000000) AS BIGINT) + 1) * 60000000 > {AS_OF_MICROS} - 60000000"""
+
+
+def restore_archives(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The whole sample history from overlapping archives of every 5 minutes, with the number of archives that hold each row."""
+    path = f"{out_dir or scratch_path(spark, 'archives')}/periodic"
+    mt.write_periodic_archives(read_table(spark, base, SAMPLES), path)
+    return mt.restore_samples(spark, path)
+
+
+RESTORE_ARCHIVES_SQL = """
+SELECT id, batchnum, signame, time, ecg1, ecg2, ecg3,
+       ((epoch_us(time) // 60000000 + 1) * 60 + 359) // 300 - epoch_us(time) // 300000000 AS archives
+FROM stored_samples"""

@@ -83,22 +83,14 @@ FROM runs WHERE kind <> 'normal' GROUP BY signame, run, kind HAVING count(*) >=
 
 
 def stream_heart_rates(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Rate rows appended by the event-time heart-rate stream for closed windows."""
-    work = work or scratch_path(spark, "stream-hr")
+    """One rate per lead for every patient and minute with enough samples, kept up to date however late they arrive."""
     fs = broadcast_if_small(sampling_rates(read_table(spark, base, METADATA_DOCS)))
-    query = hrs.heart_rate_stream(_topic(spark, base), fs, f"{work}/rates", f"{work}/checkpoint", trigger=ONCE)
-    query.awaitTermination()
-    return _read_or_empty(spark, f"{work}/rates")
-
-
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    from pulseframe.streaming.store import _exists
-
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    schema = "id long, batchnum long, time timestamp, signame string, hr1 double, hr2 double, hr3 double, " \
-             "window_start timestamp, n long, expected double"
-    return spark.createDataFrame([], schema)
+    sink = hrs.RateSink(work or scratch_path(spark, "stream-hr"), fs)
+    hrs.heart_rate_stream(_topic(spark, base), sink, f"{sink.path}/checkpoint", trigger=ONCE).awaitTermination()
+    found = sink.rates.current(spark)
+    if found is not None:
+        return found.drop("minute")
+    return spark.createDataFrame([], "id long, batchnum long, time timestamp, signame string, hr1 double, hr2 double, hr3 double, window_start timestamp, n long, expected double")
 
 
 def preview_batches(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

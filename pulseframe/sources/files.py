@@ -25,16 +25,19 @@ def write_metadata_files(docs: DataFrame, path: str) -> None:
     docs.select("signame", "json").repartition("signame").write.mode("overwrite").partitionBy("signame").text(path)
 
 
-def write_csv_archive(df: DataFrame, path: str, order) -> None:
-    """Write a CSV archive with a header and microsecond timestamps, in ``order``."""
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    (ordered.write.mode("errorifexists").option("header", True)
-     .option("timestampFormat", MICRO_TIMESTAMP_FORMAT).csv(path))
+#: Archives read back exactly: microseconds in UTC, spaces kept, quotes doubled.
+ARCHIVE_FORMAT = {"header": True, "timestampFormat": MICRO_TIMESTAMP_FORMAT, "timeZone": "UTC", "escape": '"',
+                  "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv_archive(df: DataFrame, path: str, by: str | None = None) -> None:
+    """Write rows as CSV with a header, in the order that they have; with ``by``, one archive for each of its values."""
+    writer = df.write.mode("errorifexists").options(**ARCHIVE_FORMAT)
+    (writer.partitionBy(by) if by else writer).csv(path)
 
 
 def read_csv_archive(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True)
-            .option("timestampFormat", MICRO_TIMESTAMP_FORMAT).csv(path))
+    return spark.read.schema(schema).options(**ARCHIVE_FORMAT).csv(path)
 
 
 def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

@@ -1,97 +1,72 @@
-"""Continuous heart rates per patient and 60 s event-time window.
+"""Continuous heart rates per patient and 60 s window that stay right when samples come late.
 
-Messages are validated and grouped per (patient, window of sample time) with
-a watermark; a window is emitted once the watermark passes its end (append
-mode), and each micro-batch of closed windows runs the batch rate chain and
-inserts rows into the rate table unless (signame, time) is already there.
-``clock="arrival"`` windows on broker arrival time instead, as the original
-stream did. State per open window holds that window's samples, so the
-RocksDB state store provider is recommended on a cluster.
+Each batch stores its valid samples by minute, works out anew the patients and
+minutes that it touches from all their stored samples, and replaces their rates.
+So there is no limit to how late a sample may come, nothing is held in state, and
+a batch reads only the minutes that it touches. A batch that runs again finds its
+samples stored twice, which count once, and gives the same rates.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseframe.functions.timecols import bucket_start
+from pulseframe.functions.timecols import bucket_index
 from pulseframe.operators import detection as dt
 from pulseframe.operators import messages as msg
-from pulseframe.operators.ordering import with_position
-from pulseframe.streaming.store import _exists
+from pulseframe.operators.segments import LEADS, lead_segments
+from pulseframe.streaming.parts import ReplacedParts
 
-LEADS = ("ecg1", "ecg2", "ecg3")
-
-
-def closed_windows(messages: DataFrame, seconds: int = 60, lateness: str = "10 seconds",
-                   clock: str = "event") -> DataFrame:
-    """Streaming aggregation: one row per closed (signame, window) with its samples."""
-    valid = msg.valid_rows(msg.classify_messages(messages))
-    timeline = "time" if clock == "event" else "broker_time"
-    rows = F.struct("time", "broker_time", "kafka_partition", "kafka_offset", *LEADS)
-    return (valid.withWatermark(timeline, lateness)
-            .groupBy("signame", F.window(timeline, f"{seconds} seconds").alias("w"))
-            .agg(F.collect_list(rows).alias("rows"))
-            .select("signame", F.col("w.start").alias("window_start"), "rows"))
-
-
-def segments_of(windows: DataFrame, min_samples: int = 4) -> DataFrame:
-    """Lead segments from closed windows: earliest message per sample time, time order."""
-    ordered = windows.select("signame", "window_start", F.array_sort(F.transform("rows", lambda r: F.struct(
-        r["time"].alias("time"), r["broker_time"].alias("b"), r["kafka_partition"].alias("p"),
-        r["kafka_offset"].alias("o"), *[r[c].alias(c) for c in LEADS]))).alias("_pf_sorted"))
-    # Keep the first message of each sample time: compare with the previous
-    # element's time through zip_with, so no array is indexed inside a lambda.
-    times = F.transform("_pf_sorted", lambda r: r["time"])
-    previous = F.concat(F.array(F.lit(None).cast("timestamp")),
-                        F.slice(times, 1, F.greatest(F.size("_pf_sorted") - 1, F.lit(0))))
-    firsts = ordered.select("signame", "window_start", F.filter(F.zip_with(
-        "_pf_sorted", previous, lambda r, t: F.when(t.isNull() | (r["time"] != t), r)),
-        lambda r: r.isNotNull()).alias("_pf_rows"))
-    base = firsts.where(F.size("_pf_rows") >= min_samples)
-    per_lead = F.array(*[F.struct(F.lit(i).alias("lead"), F.col("_pf_rows").getField(c).alias("signal"))
-                         for i, c in enumerate(LEADS, start=1)])
-    return base.select("signame", "window_start", F.size("_pf_rows").cast("int").alias("n"), F.inline(per_lead))
+ARRIVAL = ("broker_time", "kafka_partition", "kafka_offset")
 
 
 @dataclass
 class RateSink:
-    """Insert-if-absent of rate rows keyed by (signame, time = window end)."""
-    rates_path: str
+    """foreachBatch sink for parsed messages; samples and rates are kept under ``path``.
+
+    ``fs`` has the sampling rate of each patient; those without one get -1 for
+    every lead. ``clock="broker_time"`` cuts windows by arrival instead of sample time.
+    """
+
+    path: str
     fs: DataFrame
     seconds: int = 60
     mask: str = "zero"
+    clock: str = "time"
+    rates: ReplacedParts = field(init=False)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        segs = segments_of(batch).join(self.fs, "signame")
-        rates = dt.heart_rates(segs, self.seconds, self.mask).persist()
-        try:
-            if _exists(spark, self.rates_path):
-                stored = spark.read.parquet(self.rates_path)
-                rates_new = rates.join(stored.select("signame", "time"), ["signame", "time"], "left_anti")
-                base_id = stored.agg(F.max("id")).first()[0] or 0
-            else:
-                rates_new, base_id = rates, 0
-            numbered = with_position(rates_new, ["signame", "time"], name="_pf_pos")
-            out = numbered.select((F.lit(base_id) + F.col("_pf_pos")).alias("id"),
-                                  F.lit(batch_id + 1).cast("long").alias("batchnum"), "time", "signame",
-                                  "hr1", "hr2", "hr3", "window_start", "n", "expected")
-            out.write.mode("append").parquet(self.rates_path)
-        finally:
-            rates.unpersist()
-
+    def __post_init__(self) -> None:
+        self.rates = ReplacedParts(f"{self.path}/rates", "minute")
 
-def heart_rate_stream(messages: DataFrame, fs: DataFrame, rates_path: str, checkpoint: str,
-                      seconds: int = 60, lateness: str = "10 seconds", clock: str = "event",
-                      trigger: dict | None = None) -> StreamingQuery:
-    windows = closed_windows(messages, seconds, lateness, clock)
-    return (windows.writeStream.outputMode("append").foreachBatch(RateSink(rates_path, fs, seconds))
-            .option("checkpointLocation", checkpoint)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, samples = batch.sparkSession, f"{self.path}/samples"
+        rows = batch.select("signame", "time", *LEADS, *ARRIVAL, bucket_index(self.clock, self.seconds).alias("minute")).persist()
+        touched = rows.select("signame", "minute").distinct().persist()
+        minutes = [r.minute for r in touched.select("minute").distinct().collect()]
+        if minutes:
+            rows.hint("rebalance", F.col("minute")).write.mode("append").partitionBy("minute").parquet(samples)
+            stored = spark.read.parquet(samples).where(F.col("minute").isin(minutes)).join(touched, ["signame", "minute"], "left_semi")
+            self.rates.replace(self._recomputed(stored, batch_id, touched, minutes), batch_id)
+        rows.unpersist()
+        touched.unpersist()
+
+    def _recomputed(self, stored: DataFrame, batch_id: int, touched: DataFrame, minutes: list[int]) -> DataFrame:
+        """New rates of the touched patients and minutes, and the present ones of other patients in these minutes."""
+        first = F.min_by(F.struct("broker_time", *LEADS), F.struct(*ARRIVAL)).alias("row")
+        once = stored.groupBy("signame", "minute", "time").agg(first).select("signame", "time", "row.*")
+        segments = lead_segments(once, self.seconds, clock=self.clock).join(self.fs, "signame", "left")
+        new = dt.heart_rates(segments, self.seconds, self.mask).select(
+            F.xxhash64("signame", "window_start").alias("id"), F.lit(batch_id + 1).cast("long").alias("batchnum"), "time", "signame",
+            "hr1", "hr2", "hr3", "window_start", "n", "expected", bucket_index("window_start", self.seconds).alias("minute"))
+        present = self.rates.current(stored.sparkSession, minutes)
+        return new if present is None else new.unionByName(present.join(touched, ["signame", "minute"], "left_anti"))
+
+
+def heart_rate_stream(messages: DataFrame, sink: RateSink, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the rate of every patient and minute up to date with the messages that have arrived."""
+    return (msg.valid_rows(msg.classify_messages(messages)).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "60 seconds"})).start())
-
-
-__all__ = ["closed_windows", "segments_of", "RateSink", "heart_rate_stream", "bucket_start"]

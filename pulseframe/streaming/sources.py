@@ -25,16 +25,6 @@ RATE_SCHEMA = T.StructType([
     T.StructField("hr3", T.DoubleType()),
 ])
 
-SAMPLE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("batchnum", T.LongType()),
-    T.StructField("signame", T.StringType()),
-    T.StructField("time", T.TimestampType()),
-    T.StructField("ecg1", T.DoubleType()),
-    T.StructField("ecg2", T.DoubleType()),
-    T.StructField("ecg3", T.DoubleType()),
-])
-
 
 def read_message_stream(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
                         path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseframe.functions.timecols import MICROS_PER_SECOND, bucket_index
-from pulseframe.streaming.sources import SAMPLE_SCHEMA
+from pulseframe.sources.tables import SAMPLE_SCHEMA
 
 CHUNK_SECONDS = 60
 SAMPLE_COLUMNS = [f.name for f in SAMPLE_SCHEMA.fields]

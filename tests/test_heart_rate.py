@@ -1,4 +1,6 @@
 import datetime as dt
+import os
+import tempfile
 
 import numpy as np
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from pulseframe.functions import dsp
 from pulseframe.functions.timecols import bucket_start
 from pulseframe.operators import detection
+from pulseframe.operators import messages as msg
 from pulseframe.operators.segments import lead_segments
 from pulseframe.plans import heart_rate as ph
 from tests.compare import assert_same_rows
@@ -140,3 +143,21 @@ def test_exactly_the_minutes_without_a_rate_are_redone(spark, tmp_path):
 def test_minutes_to_repair_match_sql(spark, request, tables):
     base = request.getfixturevalue(tables)
     assert_same_rows(ph.rates_to_repair(spark, base), ph.RATES_TO_REPAIR_SQL, base)
+
+
+def test_refreshed_rates_keep_old_minutes_and_change_nothing_twice(spark, sf_small):
+    path = tempfile.mkdtemp(prefix="refresh-", dir="/tmp") + "/rates"
+    got = {(r.signame, r.window_start): r for r in ph.refresh_heart_rates(spark, sf_small, path).collect()}
+    files = sorted(f for _, _, names in os.walk(path) for f in names)
+    again = {(r.signame, r.window_start): r for r in ph.refresh_heart_rates(spark, sf_small, path).collect()}
+    assert again == got and files == sorted(f for _, _, names in os.walk(path) for f in names)
+    samples = spark.read.parquet(f"{sf_small}/stored_samples.parquet").select("signame", "time")
+    every = samples.union(msg.parsed_messages(spark.read.parquet(f"{sf_small}/ecg_messages.parquet")).select("signame", "time")).distinct()
+    counts = {(r.signame, r.m): r["count"] for r in every.groupBy("signame", bucket_start("time", 60).alias("m")).count().collect()}
+    old = {}
+    for r in sorted(spark.read.parquet(f"{sf_small}/hr_readings.parquet").collect(), key=lambda r: (r.time, r.id)):
+        old[r.signame, r.time.replace(second=0, microsecond=0) - dt.timedelta(minutes=1)] = (r.hr1, r.hr2, r.hr3)
+    assert set(got) == {k for k, n in counts.items() if n >= 4} | set(old)
+    for k, r in got.items():
+        assert r.samples == counts.get(k, 0) and r.recomputed == (r.samples >= 4)
+        assert r.recomputed or (r.hr1, r.hr2, r.hr3) == old[k]

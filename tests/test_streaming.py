@@ -127,22 +127,21 @@ def test_live_latest_hr_equals_batch(spark, sf_small):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_stream_rates_equal_batch_on_closed_windows(spark, sf_tiny, tiny_topic):
+def test_stream_rates_equal_batch_for_late_samples_and_restarts(spark, sf_tiny, tiny_topic):
     raw, parts = tiny_topic
     work = tempfile.mkdtemp(prefix="hr-", dir="/tmp")
     landing = os.path.join(work, "landing")
-    for i, p in enumerate(parts):
-        _copy_part(spark, p, landing, f"p{i}")
     fs = sampling_rates(spark.read.parquet(f"{sf_tiny}/metadata_docs.parquet"))
-    hrs.heart_rate_stream(_stream(spark, landing), fs, f"{work}/rates", f"{work}/ckpt",
-                          trigger=ONCE).awaitTermination()
-    streamed = spark.read.parquet(f"{work}/rates")
-    assert streamed.count() > 0
-    assert streamed.select("signame", "time").distinct().count() == streamed.count()
+    # The last part of the day comes first, and each run of the query is a restart.
+    for name, own in (("p2", parts[2]), ("p0", parts[0]), ("p1", parts[1])):
+        _copy_part(spark, own, landing, name)
+        sink = hrs.RateSink(f"{work}/out", fs)
+        hrs.heart_rate_stream(_stream(spark, landing), sink, f"{work}/ckpt", trigger=ONCE).awaitTermination()
+    columns = ["signame", "window_start", "time", "n", "hr1", "hr2", "hr3"]
+    got = sink.rates.current(spark).select(*columns)
     first = msg.first_per_key(msg.parsed_messages(raw), ("signame", "time"))
-    batch = heart_rates(lead_segments(first).join(fs, "signame"))
-    joined = streamed.alias("s").join(batch.alias("b"), ["signame", "window_start"])
-    assert joined.count() == streamed.count()
-    diff = joined.where((F.abs(F.col("s.hr1") - F.col("b.hr1")) > 1e-9) | (F.abs(F.col("s.hr2") - F.col("b.hr2")) > 1e-9)
-                        | (F.abs(F.col("s.hr3") - F.col("b.hr3")) > 1e-9))
-    assert diff.count() == 0
+    batch = heart_rates(lead_segments(first).join(fs, "signame", "left")).select(*columns)
+    rounded = [{tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()} for df in (got, batch)]
+    assert got.count() == batch.count() == len(rounded[0]) and rounded[0] == rounded[1]
+    known = {r.signame for r in fs.collect()}
+    assert {(r.hr1, r.hr2, r.hr3) for r in got.collect() if r.signame not in known} <= {(-1.0, -1.0, -1.0)}
