@@ -150,16 +150,22 @@ def _candidates(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, counted exactly."""
+    """The pairs whose sets are similar enough, counted exactly; only sets that occur in pairs are moved."""
+    def of(pairs: DataFrame) -> DataFrame:
+        return sets.join(broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()), "doc", "left_semi")
+
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, _FINE_RANGES).astype(np.int16) for c in ("marks_a", "marks_b"))
             far = np.abs(a - b).sum(1, dtype=np.int64)
             yield batch.loc[(100 + percent) * far <= (100 - percent) * (batch["n_a"] + batch["n_b"]), ["a", "b"]]
 
-    one, other = (sets.select(F.col("doc").alias(c), F.size("shingles").alias(f"n_{c}"), F.col("marks").alias(f"marks_{c}")) for c in "ab")
-    left = pairs.join(one, "a").join(other, "b").mapInPandas(near, "a long, b long")
-    one, other = (sets.select(F.col("doc").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
+    pairs = pairs.checkpoint()
+    few = of(pairs)
+    one, other = (few.select(F.col("doc").alias(c), F.size("shingles").alias(f"n_{c}"), F.col("marks").alias(f"marks_{c}")) for c in "ab")
+    left = pairs.join(one, "a").join(other, "b").mapInPandas(near, "a long, b long").checkpoint()
+    few = of(left)
+    one, other = (few.select(F.col("doc").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return left.join(one, "a").join(other, "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
