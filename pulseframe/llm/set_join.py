@@ -151,8 +151,12 @@ def _candidates(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, counted exactly; only sets that occur in pairs are moved."""
-    def of(pairs: DataFrame) -> DataFrame:
-        return sets.join(broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()), "doc", "left_semi")
+    def joined(pairs: DataFrame, *columns: Column) -> DataFrame:
+        """Pairs beside columns of both sets, whose names end in ``_a`` and ``_b``."""
+        ids = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct().checkpoint()
+        few = sets.join(broadcast_if_small(ids), "doc", "left_semi").select("doc", F.struct(*columns).alias("of"))
+        one, other = (few.select(F.col("doc").alias(c), F.col("of").alias(f"of_{c}")) for c in "ab")
+        return broadcast_if_small(pairs).join(one, "a").join(other, "b")
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,14 +164,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             far = np.abs(a - b).sum(1, dtype=np.int64)
             yield batch.loc[(100 + percent) * far <= (100 - percent) * (batch["n_a"] + batch["n_b"]), ["a", "b"]]
 
-    pairs = pairs.checkpoint()
-    few = of(pairs)
-    one, other = (few.select(F.col("doc").alias(c), F.size("shingles").alias(f"n_{c}"), F.col("marks").alias(f"marks_{c}")) for c in "ab")
-    left = pairs.join(one, "a").join(other, "b").mapInPandas(near, "a long, b long").checkpoint()
-    few = of(left)
-    one, other = (few.select(F.col("doc").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return left.join(one, "a").join(other, "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    marked = joined(pairs.checkpoint(), F.size("shingles").alias("n"), F.col("marks"))
+    left = marked.select("a", "b", *(F.col(f"of_{c}.{x}").alias(f"{x}_{c}") for c in "ab" for x in ("n", "marks"))).mapInPandas(near, "a long, b long").checkpoint()
+    of_a, of_b = F.col("of_a.shingles"), F.col("of_b.shingles")
+    both = F.size(F.array_intersect(of_a, of_b))
+    return joined(left, F.col("shingles")).where(100 * both >= percent * (F.size(of_a) + F.size(of_b) - both)).select("a", "b")
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
