@@ -35,6 +35,8 @@ _RANGES, _FINE_RANGES = 256, 1024
 _LATER = np.tile(np.packbits(np.arange(_RANGES) > np.arange(_RANGES)[:, None], axis=1), 2).view(np.uint64)
 #: List entries that are compared at once; a longer list is taken whole.
 _ENTRIES = 50_000
+#: Documents whose marks are sent to all tasks; the marks of more are joined by a shuffle.
+_SENT_MARKS = 500_000
 
 
 def _sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
@@ -186,9 +188,9 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "tex
     classes = described.where("n > 0").groupBy("key_a", "key_b").agg(F.min("doc").alias("lowest"))
     copies = described.join(classes, ["key_a", "key_b"]).where("doc <> lowest").select("doc").distinct()
     entries = _listed(texts.join(broadcast_if_small(copies), "doc", "left_anti"), shingle_words, percent).checkpoint()
-    marks = described.select("doc", "marks").distinct()
+    marks = described.select("doc", "marks").distinct().checkpoint()
 
-    near = _candidates(entries.join(marks, "doc").withColumn("label", F.col("doc")), percent, nearest=True).checkpoint()
+    near = _candidates(entries.join(broadcast_if_small(marks, _SENT_MARKS), "doc").withColumn("label", F.col("doc")), percent, nearest=True).checkpoint()
     wanted = broadcast_if_small(near.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
 
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,7 +202,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "tex
     links = _similar(near, sets, percent).checkpoint()
     labels = components(links)
     classed = wanted.join(labels, wanted.doc == labels.node, "left").select("doc", F.coalesce("component", "doc").alias("label"))
-    labelled = entries.join(marks.join(classed, "doc"), "doc")
+    labelled = entries.join(broadcast_if_small(marks.join(classed, "doc").checkpoint(), _SENT_MARKS), "doc")
     more = _similar(_candidates(labelled, percent, nearest=False), sets, percent).checkpoint()
     if not more.isEmpty():
         labels = components(links.union(more))
