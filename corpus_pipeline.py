@@ -2,7 +2,8 @@
 
 Each stage takes the documents that its predecessor kept and returns documents
 with the same columns, whatever further columns they have; the last one adds the
-number of the copy. Documents without text have no language and go at once.
+number of the copy. Documents without text have no language and go at once. The
+first stage lowers the session's number of rows in an Arrow batch.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.session import scratch_path, shared_dir
 
 
+#: Documents that go to Python at once. They may be long, so these are fewer than Spark's default.
+BATCH_ROWS = 2000
+
+
 def _packed(docs: DataFrame, *also) -> DataFrame:
     """Documents as one column ``row``, so that no operator's column can clash with theirs."""
     return docs.select(F.struct("*").alias("row"), "text", *also)
@@ -27,6 +32,7 @@ def _packed(docs: DataFrame, *also) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents without a letter, those in no learned language, and those that none explains better than all others together."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     found = identify_languages(_packed(docs), fit_languages(docs))
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5) & F.col("fits")).select("row.*")
 
