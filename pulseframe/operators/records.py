@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from pulseframe.functions.messages import finite_number, strip_space
 from pulseframe.functions.timecols import MICROS_PER_SECOND, micros
+from pulseframe.operators.joins import broadcast_if_small
 
 METADATA_PATH_PATTERN = r"(?:^|/)([^/]+)_metadata\.txt$"
 SIGNAL_PATH_PATTERN = r"(?:^|/)([^/]+)_signals\.txt$"
@@ -40,17 +41,22 @@ def name_from_path(path: Column | str, pattern: str) -> Column:
     return F.when(p.rlike(pattern), F.regexp_extract(p, pattern, 1))
 
 
+def is_json_object(content: str) -> Column:
+    """Whether a text column holds one JSON object and nothing else."""
+    # Inside an array, text after the object makes the whole invalid.
+    alone = F.size(F.from_json(F.concat(F.lit("["), content, F.lit("]")), T.ArrayType(OPEN_MAP))) == 1
+    return F.coalesce(F.from_json(content, OPEN_MAP).isNotNull() & alone, F.lit(False))
+
+
 def classify_metadata_docs(docs: DataFrame) -> DataFrame:
     """Parse every metadata document; ``ok`` is false when it is not one JSON object."""
-    as_map = F.from_json("content", OPEN_MAP)
-    # Inside an array, text after the object makes the whole invalid.
-    alone = F.size(F.from_json(F.concat(F.lit("["), "content", F.lit("]")), T.ArrayType(OPEN_MAP))) == 1
     typed = F.from_json("content", METADATA_FIELDS)
-    attrs = F.map_filter(as_map, lambda k, v: ~k.isin(*HEADER_FIELDS))
+    others = F.map_filter(F.from_json("content", OPEN_MAP), lambda k, v: ~k.isin(*HEADER_FIELDS))
+    attrs = F.transform_values(others, lambda k, v: F.coalesce(v, F.lit("null")))  # the JSON text of a null
     return docs.select(
         "file_path",
         name_from_path("file_path", METADATA_PATH_PATTERN).alias("signame"),
-        F.coalesce(as_map.isNotNull() & alone, F.lit(False)).alias("ok"),
+        is_json_object("content").alias("ok"),
         typed.alias("_pf_typed"),
         attrs.alias("attrs"))
 
@@ -132,13 +138,55 @@ def metadata_json(metadata: DataFrame) -> DataFrame:
     others = F.map_filter("attrs", lambda k, v: ~k.isin(*HEADER_FIELDS))
     attr_entries = F.transform(F.map_entries(others), lambda e: F.struct(
         e["key"].alias("key"), F.to_json(F.array(e["value"])).alias("json")))
-    entries = F.array_sort(F.concat(F.array(*field_entries), attr_entries))
-    # Each value was written as a one-element JSON array; drop the brackets.
-    body = F.array_join(F.transform(entries, lambda e: F.concat(
-        F.to_json(F.array(e["key"])).substr(F.lit(2), F.length(F.to_json(F.array(e["key"]))) - 2),
-        F.lit(": "),
-        e["json"].substr(F.lit(2), F.length(e["json"]) - 2))), ", ")
-    return metadata.select("signame", F.concat(F.lit("{"), body, F.lit("}")).alias("json"))
+    return metadata.select("signame", _json_object(F.concat(F.array(*field_entries), attr_entries)).alias("json"))
+
+
+def _json_object(entries: Column) -> Column:
+    """A JSON object with sorted keys from ``(key, json)`` entries, whose values are written as one-element JSON arrays."""
+    def bare(json: Column) -> Column:
+        return json.substr(F.lit(2), F.length(json) - 2)
+
+    body = F.array_join(F.transform(F.array_sort(entries), lambda e: F.concat(bare(F.to_json(F.array(e["key"]))), F.lit(": "), bare(e["json"]))), ", ")
+    return F.concat(F.lit("{"), body, F.lit("}"))
+
+
+def recording_metadata(samples: DataFrame, docs: DataFrame, folder: str = "meta/") -> DataFrame:
+    """(signame, json): the metadata file that goes with each patient's stored recording.
+
+    It holds everything in the patient's document ``<folder><signame>_metadata.txt``,
+    if that is a JSON object, and the number of leads and rows of the recording.
+    """
+    counts = samples.groupBy("signame").agg(F.count(F.lit(1)).alias("rows"))
+    valid = docs.where(is_json_object("content")).groupBy("file_path").agg(F.min("content").alias("content"))
+    known = counts.join(broadcast_if_small(valid), F.concat(F.lit(folder), "signame", F.lit("_metadata.txt")) == F.col("file_path"), "left")
+    values = F.map_filter(F.from_json("content", "map<string,variant>"), lambda k, v: ~k.isin("n_sig", "sig_len"))
+    kept = F.transform(F.map_entries(values), lambda e: F.struct(e["key"].alias("key"), F.coalesce(F.to_json(F.array(e["value"])), F.lit("[null]")).alias("json")))
+    own = [F.struct(F.lit(k).alias("key"), F.to_json(F.array(v)).alias("json")) for k, v in (("n_sig", F.lit(3)), ("sig_len", F.col("rows")))]
+    return known.select("signame", _json_object(F.concat(F.array(*own), F.coalesce(kept, F.array().cast("array<struct<key:string,json:string>>")))).alias("json"))
+
+
+def matrix_line(leads: tuple[str, ...] = ("ecg1", "ecg2", "ecg3")) -> Column:
+    """One line of a matrix signal file: values with 32 decimals between spaces."""
+    def text(c: str) -> Column:
+        v = F.col(c)
+        return (F.when(v.isNull() | F.isnan(v), "nan").when(v == float("inf"), "inf").when(v == float("-inf"), "-inf")
+                .otherwise(F.format_string("%.32f", v)))
+
+    return F.concat_ws(" ", *map(text, leads))
+
+
+def recordings_from_files(lines: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Samples of matrix signal files by position, with the rate and length that the metadata files state.
+
+    Every line is a row, also with values that are not finite. ``fs`` is null
+    unless the file has a number there.
+    """
+    values = F.split("line", " ")
+    fields = F.from_json("content", "fs double, sig_len long")
+    fs = F.when(F.abs(fields["fs"]) < float("inf"), fields["fs"])  # texts such as "NaN" are read as numbers
+    stated = metadata.select("signame", fs.alias("fs"), fields["sig_len"].alias("sig_len"))
+    samples = lines.select("signame", (F.col("line_no") - 1).alias("idx"), *(F.get(values, i).try_cast("double").alias(f"ecg{i + 1}") for i in range(3)))
+    return samples.join(broadcast_if_small(stated), "signame", "left").select("signame", "idx", "ecg1", "ecg2", "ecg3", "fs", "sig_len")
 
 
 def signal_line_fields(lines: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import os
 import re
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pulseframe.operators import records as rec
 from pulseframe.plans import records as pr
 from pulseframe.sources import files
+from pulseframe.sources.tables import SAMPLE_SCHEMA
+from tests.compare import assert_same_rows
 
 
 def _headers(spark, comments_list):
@@ -171,3 +174,69 @@ def test_matrix_and_csv_layouts(spark):
     assert samples == {("mx", 4000), ("mx", 16000), ("cs", 4000), ("cs", 0)}
     no_header = rec.file_samples(_lines(spark, rows), headers.where("signame = 'cs'"), start)
     assert {r.signame for r in no_header.collect()} == {"cs"}
+
+
+def test_null_attribute_is_json_text(spark):
+    # Invented document with a null, a text that says null, and a nested value.
+    docs = spark.createDataFrame([("meta/a_metadata.txt", '{"fs": 250, "x": null, "y": "null", "z": {"k": null}}')], "file_path string, content string")
+    assert rec.parse_metadata_docs(docs).first().attrs == {"x": "null", "y": "null", "z": '{"k":null}'}
+
+
+def test_downloaded_metadata_files(spark, tmp_path):
+    # Invented files as a downloader leaves them, one spread over lines, one with a name that paths escape.
+    (tmp_path / "meta").mkdir()
+    (tmp_path / "meta" / "m1_metadata.txt").write_text('{\n "fs": 250,\n "age": "61"\n}\n')
+    (tmp_path / "meta" / "m 2+%_metadata.txt").write_text('{"fs": 360}')
+    (tmp_path / "meta" / "m1_signals.txt").write_text("0.1 0.2 0.3")
+    got = {r.signame: (r.fs, r.attrs) for r in rec.parse_metadata_docs(files.read_metadata_docs(spark, str(tmp_path))).collect()}
+    assert got == {"m1": (250.0, {"age": "61"}), "m 2+%": (360.0, {})}
+
+
+def test_exchange_on_tables(spark, sf_small, odd_tables):
+    for base in (sf_small, odd_tables):
+        assert_same_rows(pr.exchange_record_files(spark, base), pr.EXCHANGE_RECORD_FILES_SQL, base, digits=12)
+
+
+def test_exchange_keeps_names_values_and_metadata(spark, tmp_path):
+    # Invented patients with names that folders cannot hold as they are, and values that are not finite.
+    names = ["m1", "M1", "012", "1.0", "", " ", "a/b", "a+b", "a b", "50%", "%41", "A", "x=y:z", 'q"\'', "Zoë", "患者", ".", "..", "tab\t", "null"]
+    nan, inf = float("nan"), float("inf")
+    start = dt.datetime(2024, 3, 4)
+    rows = [(i * 10 + k, 1, name, start + dt.timedelta(seconds=9 - k // 2), *v) for i, name in enumerate(names)
+            for k, v in enumerate([(0.1, -0.0, 1e-7), (nan, inf, -inf), (1 / 3, 1e-20, 12345.678), (0.25, 2.0, 3.0)])]
+    spark.createDataFrame(rows, SAMPLE_SCHEMA).write.parquet(f"{tmp_path}/stored_samples.parquet")
+    docs = [("meta/m1_metadata.txt", '{"zeta": [1, {"b": null}], "fs": 250, "sig_len": 7, "Fs": "x", "none": null, "age": "61"}'),
+            ("meta/M1_metadata.txt", '{"fs": "NaN"}'), ("meta/a/b_metadata.txt", '{"fs": 360.5}'), ("meta/012_metadata.txt", '{"fs": 1} x')]
+    spark.createDataFrame(docs, "file_path string, content string").write.parquet(f"{tmp_path}/metadata_docs.parquet")
+    got = pr.exchange_record_files(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    want = {}
+    for r in sorted(rows, key=lambda r: (r[3], r[0])):
+        want.setdefault(r[2], []).append([repr(float(f"{v:.32f}")) for v in r[4:]])
+    back = {}
+    for r in sorted(got, key=lambda r: r.idx):
+        assert r.idx == len(back.setdefault(r.signame, [])) and r.sig_len == 4
+        back[r.signame].append([repr(v) for v in (r.ecg1, r.ecg2, r.ecg3)])
+    assert back == want
+    assert {r.signame: r.fs for r in got if r.fs is not None} == {"m1": 250.0, "a/b": 360.5}
+    written = {r.signame: r.content for r in files.read_metadata_files(spark, f"{tmp_path}/out/metadata").collect()}
+    own = json.loads(written["m1"])
+    assert own == {"zeta": [1, {"b": None}], "fs": 250, "sig_len": 4, "n_sig": 3, "Fs": "x", "none": None, "age": "61"} and list(own) == sorted(own)
+    assert json.loads(written["012"]) == {"n_sig": 3, "sig_len": 4}
+
+
+def test_long_recordings_have_ordered_parts(spark, tmp_path):
+    lines = spark.range(20_000).select(F.lit("m1").alias("signame"), (-F.col("id")).alias("at"), F.col("id").cast("string").alias("line"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        files.write_recordings(lines, f"{tmp_path}/s", ["at"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    assert len([f for f in os.listdir(f"{tmp_path}/s/signame=m1") if f.startswith("part-")]) > 1
+    back = files.read_signal_files(spark, f"{tmp_path}/s")
+    assert back.where(F.col("line_no") != 20_000 - F.col("line").cast("long")).count() == 0 and back.count() == 20_000
+
+
+def test_exported_signal_files_are_read_back(spark, sf_tiny, tmp_path):
+    exported = pr.export_signal_files(spark, sf_tiny, out_path=f"{tmp_path}/s").select("signame", "line_no", "line")
+    back = files.read_signal_files(spark, f"{tmp_path}/s")
+    assert exported.exceptAll(back).isEmpty() and back.count() == exported.count() > 0
