@@ -1,7 +1,9 @@
 """Exact similarity join of documents by the Jaccard similarity of their word shingles.
 
-Each set is listed under its first shingles in hash order, as many as two sets
-of the wanted similarity cannot both miss. Lists are sorted by set size, and a
+Each set is listed under its first shingles in one order for all sets, as many as
+two sets of the wanted similarity cannot both miss. The order is that of hashes, but
+shingles that many documents have come last, so that few sets are listed under them.
+A sample of documents tells which these are; any order gives the same links. Lists are sorted by set size, and a
 set skips the rest of a list once the sizes there are too far apart. What is
 left is compared by marks, the numbers of shingles in 256 ranges of hashes modulo
 4, whose difference is never larger than that of the sets, and then by whole
@@ -37,17 +39,41 @@ _LATER = np.tile(np.packbits(np.arange(_RANGES) > np.arange(_RANGES)[:, None], a
 _ENTRIES = 50_000
 #: Documents whose marks are sent to all tasks; the marks of more are joined by a shuffle.
 _SENT_MARKS = 500_000
+#: Documents, in the mean, whose shingles tell which are common, and the most shingles taken as common.
+_SAMPLED, _COMMON = 20_000, 200_000
 
 
-def _sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
+def _common_last(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Hashes moved so that those in the sorted array ``common`` take the last sixteenth of all values."""
+    among = np.append(common, np.uint64(0))[np.searchsorted(common, hashes)] == hashes
+    return np.where(among & (len(common) > 0), (hashes >> np.uint64(4)) | np.uint64(0xF << 60), hashes - (hashes >> np.uint64(4)))
+
+
+def _sets(texts: pd.Series, size: int, common: np.ndarray) -> Iterator[np.ndarray]:
     """Distinct shingle hashes of each text, in order."""
     texts = texts.fillna("").tolist()
     for part in slices(texts):
         hashes, runs = shingle_hashes(*word_hashes(texts[part]), size)
-        for own in np.split(hashes, np.cumsum(runs)[:-1]):
+        for own in np.split(_common_last(hashes, common), np.cumsum(runs)[:-1]):
             yield np.unique(own)
 
 
+def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """Sorted hashes of the shingles that most documents of a sample have, three at least."""
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].fillna("").tolist()
+            for part in slices(texts):
+                hashes, runs = shingle_hashes(*word_hashes(texts[part]), size)
+                for own in np.split(hashes, np.cumsum(runs)[:-1]):
+                    yield pd.DataFrame({"shingle": np.unique(own).view(np.int64)})
+
+    sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(max(docs.count(), 1))) < _SAMPLED)
+    often = sample.mapInPandas(spread, "shingle long").groupBy("shingle").count().where("count > 2")
+    found = often.orderBy(F.desc("count"), "shingle").limit(_COMMON).select("shingle").toPandas()
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
 def _counts(own: np.ndarray, ranges: int) -> np.ndarray:
     """Number of shingles in each range of hashes."""
     width = np.uint64(65 - ranges.bit_length())
@@ -65,22 +91,22 @@ def _fine_marks(own: np.ndarray) -> bytes:
     return np.minimum(_counts(own, _FINE_RANGES), 255).astype(np.uint8).tobytes()
 
 
-def _described(docs: DataFrame, size: int) -> DataFrame:
+def _described(docs: DataFrame, size: int, common: np.ndarray) -> DataFrame:
     """Size, marks and a 128-bit hash of each document's set."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(len(s), *np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).view(np.int64).tolist(),
-                     _marks(s)) for s in _sets(batch["text"], size)]
+                     _marks(s)) for s in _sets(batch["text"], size, common)]
             yield pd.DataFrame(rows, columns=["n", "key_a", "key_b", "marks"]).assign(doc=batch["doc"].to_numpy())
 
     return docs.mapInPandas(describe, "doc long, n long, key_a long, key_b long, marks binary")
 
 
-def _listed(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _listed(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
     """Each document under the shingles that it is listed by, where another one of similar size is next to it."""
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = list(_sets(batch["text"], size))
+            sets = list(_sets(batch["text"], size, common))
             first = [s[:len(s) - -(-percent * len(s) // 100) + 1] if len(s) else s for s in sets]
             sizes = [len(s) for s in first]
             yield pd.DataFrame({"shingle": np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64), "place": np.concatenate([*map(np.arange, map(len, first)), np.zeros(0, int)]),
@@ -184,10 +210,11 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "tex
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("doc"), (F.col(text) if isinstance(text, str) else text).alias("text")).where("doc is not null")
-    described = _described(texts, shingle_words).checkpoint()
+    common = _common_shingles(texts, shingle_words)
+    described = _described(texts, shingle_words, common).checkpoint()
     classes = described.where("n > 0").groupBy("key_a", "key_b").agg(F.min("doc").alias("lowest"))
     copies = described.join(classes, ["key_a", "key_b"]).where("doc <> lowest").select("doc").distinct()
-    entries = _listed(texts.join(broadcast_if_small(copies), "doc", "left_anti"), shingle_words, percent).checkpoint()
+    entries = _listed(texts.join(broadcast_if_small(copies), "doc", "left_anti"), shingle_words, percent, common).checkpoint()
     marks = described.select("doc", "marks").distinct().checkpoint()
 
     near = _candidates(entries.join(broadcast_if_small(marks, _SENT_MARKS), "doc").withColumn("label", F.col("doc")), percent, nearest=True).checkpoint()
@@ -195,7 +222,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str | Column = "tex
 
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(_sets(batch["text"], shingle_words))
+            found = list(_sets(batch["text"], shingle_words, common))
             yield pd.DataFrame({"doc": batch["doc"], "shingles": [s.view(np.int64) for s in found], "marks": [_fine_marks(s) for s in found]})
 
     sets = texts.join(wanted, "doc").mapInPandas(as_sets, "doc long, shingles array<long>, marks binary").checkpoint()
