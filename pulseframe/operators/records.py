@@ -86,6 +86,26 @@ def text_attribute(docs: DataFrame, name: str) -> DataFrame:
     return named.groupBy("signame").agg(F.min(name).alias(name))
 
 
+def patient_attributes(docs: DataFrame) -> DataFrame:
+    """(file_path, fs, age, sex, diagnoses) of each metadata document.
+
+    ``fs`` must be a number, ``sex`` and ``diagnoses`` texts, and ``age`` digits, as a number or
+    a text; others are null. All are null if the document is not one JSON object.
+    """
+    parsed = F.when(is_json_object("content"), F.try_parse_json("content"))
+
+    def typed(name: str, types: str, to: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+        return F.when(kind.rlike(types), F.try_variant_get(parsed, f"$.{name}", to)).alias(name)
+
+    written = F.when(is_json_object("content"), F.get_json_object("content", "$.age"))
+    age = F.when(written.rlike(r"\A[0-9]+\z"), F.coalesce(written.try_cast("double"), F.lit(float("inf"))))
+    found = docs.select("file_path", typed("fs", "INT|DECIMAL|DOUBLE|FLOAT", "double"), age.alias("age"),
+                        typed("sex", "^STRING$", "string"), typed("diagnoses", "^STRING$", "string"))
+    # A repeated document must not repeat its patient.
+    return found.groupBy("file_path").agg(F.max(F.struct("fs", "age", "sex", "diagnoses")).alias("a")).select("file_path", "a.*")
+
+
 def attach_sampling_rate(df: DataFrame, rates: DataFrame, default_fs: float | None = None) -> DataFrame:
     """Each row gets its own patient's fs; ``default_fs`` fills patients without one."""
     joined = df.join(rates.select("signame", "fs"), "signame", "left")
