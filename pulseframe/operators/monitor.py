@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.functions.rates import RATE_COLUMNS, average_hr, failed, valid_rates
 from pulseframe.functions.timecols import MICROS_PER_SECOND, bucket_index, bucket_start, micros, seconds_between
-from pulseframe.operators.joins import broadcast_if_small
+from pulseframe.operators.joins import broadcast_groups, broadcast_if_small
 from pulseframe.operators.ordering import consecutive_pairs, with_position
 
 SAMPLE_COLUMNS = ("id", "batchnum", "signame", "time", "ecg1", "ecg2", "ecg3")
@@ -63,7 +63,7 @@ def latest_batch_hr(rates: DataFrame) -> DataFrame:
     readings in time.
     """
     top = rates.groupBy("signame").agg(F.max("batchnum").alias("_pf_top"))
-    return (rates.join(top, "signame")
+    return (rates.join(broadcast_groups(top), "signame")
             .where(F.col("batchnum") == F.col("_pf_top"))
             .select("batchnum", "signame", "time", "hr1", "hr2", "hr3")
             .distinct())

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseframe.functions.timecols import bucket_index
+from pulseframe.operators.joins import broadcast_groups
 from pulseframe.session import shared_dir
 
 _PART = "_pf_part"
@@ -53,7 +54,7 @@ def with_position(df: DataFrame, order_by, partition_by=(), name: str = "seq") -
            .drop(_PART, _MONO, "_pf_off"))
     if partition_by:
         firsts = out.groupBy(*partition_by).agg(F.min(name).alias("_pf_first"))
-        out = (out.join(firsts, partition_by)
+        out = (out.join(broadcast_groups(firsts), partition_by)
                .withColumn(name, F.col(name) - F.col("_pf_first") + F.lit(1))
                .drop("_pf_first"))
     return out

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from pulseframe.functions.messages import finite_number, strip_space
 from pulseframe.functions.timecols import MICROS_PER_SECOND, micros
-from pulseframe.operators.joins import broadcast_if_small
+from pulseframe.operators.joins import broadcast_groups, broadcast_if_small
 
 METADATA_PATH_PATTERN = r"(?:^|/)([^/]+)_metadata\.txt$"
 SIGNAL_PATH_PATTERN = r"(?:^|/)([^/]+)_signals\.txt$"
@@ -301,10 +301,10 @@ def append_recordings(samples: DataFrame, rates: DataFrame) -> DataFrame:
     base = samples.select("id", "signame", "time", "ecg1", "ecg2", "ecg3")
     first = base.select("signame", F.lit(1).alias("part"), "time", "ecg1", "ecg2", "ecg3")
     last = base.groupBy("signame").agg(F.max(micros("time")).alias("_pf_last"))
-    numbered = with_position(base.join(rates.select("signame", "fs"), "signame"),
+    numbered = with_position(base.join(broadcast_if_small(rates.select("signame", "fs")), "signame"),
                              ["time", "id"], ["signame"], "_pf_k")
     step = F.round(F.col("_pf_k").cast("double") * F.lit(float(MICROS_PER_SECOND)) / F.col("fs")).cast("long")
-    second = (numbered.join(last, "signame")
+    second = (numbered.join(broadcast_groups(last), "signame")
               .select("signame", F.lit(2).alias("part"),
                       F.timestamp_micros(F.col("_pf_last") + step).alias("time"),
                       "ecg1", "ecg2", "ecg3"))

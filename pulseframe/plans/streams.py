@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from pulseframe.operators.alerts import hourly_runs, join_runs
 from pulseframe.operators.joins import broadcast_if_small
+from pulseframe.operators.monitor import latest_hr
 from pulseframe.operators.records import sampling_rates
 from pulseframe.session import scratch_path
 from pulseframe.sources.tables import METADATA_DOCS, MESSAGES, RATES, SAMPLES, read_table, table_path
 from pulseframe.streaming import heart_rate as hrs
 from pulseframe.streaming import live
 from pulseframe.streaming.ingest import ingest_stream
+from pulseframe.streaming.parts import CurrentRows
 from pulseframe.streaming.sources import RATE_SCHEMA, read_message_stream, read_table_stream
 from pulseframe.streaming.store import SAMPLE_COLUMNS, SampleStore
 
@@ -53,9 +55,10 @@ def live_latest_hr(spark: SparkSession, base: str, work: str | None = None) -> D
     """Each patient's current average rate, maintained as rate rows arrive."""
     work = work or scratch_path(spark, "live-hr")
     rates = read_table_stream(spark, base, RATE_SCHEMA, glob=f"{RATES}.parquet")
-    sink = live.UpsertLog(f"{work}/updates")
+    sink = CurrentRows(f"{work}/current", "signame")
     live.latest_hr_stream(rates, sink, f"{work}/checkpoint", trigger=ONCE).awaitTermination()
-    return sink.current(spark, ["signame"]).select("signame", "time", "batchnum", "avg_hr")
+    found = sink.current(spark)
+    return latest_hr(read_table(spark, base, RATES).limit(0)) if found is None else found.select("signame", "time", "batchnum", "avg_hr")
 
 
 def live_rate_alerts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

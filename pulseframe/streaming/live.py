@@ -1,21 +1,24 @@
-"""Live views kept fresh by streaming aggregations with batch-tagged upserts.
+"""Live views kept fresh as messages and readings arrive.
 
-Update-mode results are appended with their batch id; the current view is
-the latest update per key. Replaying a batch rewrites identical rows, so the
-view does not change.
+Replaying a batch writes identical rows again, so no view changes by it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseframe.functions.rates import RATE_COLUMNS, average_hr
-from pulseframe.functions.timecols import bucket_index, bucket_start
+from pulseframe.functions.timecols import MICROS_PER_SECOND, bucket_index, bucket_start, micros
 from pulseframe.operators import messages as msg
 from pulseframe.operators.alerts import HOUR, hourly_runs, join_runs
-from pulseframe.streaming.parts import ReplacedParts
+from pulseframe.streaming.parts import CurrentRows, ReplacedParts
+
+MOST_SPANS = 50
 
 
 class UpsertLog:
@@ -44,7 +47,7 @@ def latest_hr_updates(rates: DataFrame) -> DataFrame:
     ).select("signame", "_pf_last.time", "_pf_last.batchnum", "_pf_last.avg_hr")
 
 
-def latest_hr_stream(rates: DataFrame, sink: UpsertLog, checkpoint: str,
+def latest_hr_stream(rates: DataFrame, sink: CurrentRows, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     return (latest_hr_updates(rates).writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "2 seconds"}))
@@ -54,8 +57,9 @@ def latest_hr_stream(rates: DataFrame, sink: UpsertLog, checkpoint: str,
 class SampleCounts:
     """foreachBatch sink that keeps distinct sample times and recounts the windows a batch touches.
 
-    Every (patient, time) is appended to a table of keys by day, however late it
-    is. Counts are of distinct keys, so replaying a batch changes nothing.
+    Every (patient, time) is appended to a table of keys by hour, however late it
+    is. Of each hour that a batch touches, only files with times in its windows are read.
+    Counts are of distinct keys, so replaying a batch changes nothing.
     """
 
     def __init__(self, path: str, seconds: int = 10):
@@ -64,16 +68,27 @@ class SampleCounts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.distinct().withColumns({"window_start": bucket_start("time", self.seconds), "day": bucket_index("time", 86_400)}).persist()
+        rows = batch.distinct().withColumns({"window_start": bucket_start("time", self.seconds), "hour": bucket_index("time", 3600)}).persist()
         if not rows.isEmpty():
-            rows.write.mode("append").partitionBy("day").parquet(self.keys)
-            first, last = rows.agg(F.min("day"), F.max("day")).first()
-            touched = rows.select("day", "signame", "window_start").distinct()
-            known = spark.read.parquet(self.keys).where(F.col("day").between(first, last))
-            counts = known.join(touched, ["day", "signame", "window_start"], "left_semi").groupBy("signame", "window_start")
+            rows.write.mode("append").partitionBy("hour").parquet(self.keys)
+            touched = rows.select("hour", "signame", "window_start").distinct()
+            known = spark.read.parquet(self.keys).where(self._spans(rows))
+            counts = known.join(touched, ["hour", "signame", "window_start"], "left_semi").groupBy("signame", "window_start")
             self.totals(counts.agg(F.count_distinct("time").alias("samples")), batch_id)
         rows.unpersist()
 
+    def _spans(self, rows: DataFrame) -> Column:
+        """Whether a stored key lies between the first and last window of its hour in ``rows``."""
+        start = micros("window_start")
+        hours = rows.groupBy("hour").agg(F.min(start).alias("first"), F.max(start).alias("last")).collect()
+        inside = F.col("hour").isin([h.hour for h in hours])
+        if len(hours) > MOST_SPANS:  # so many hours come only when old messages are loaded
+            return inside
+        end = self.seconds * MICROS_PER_SECOND
+        spans = [(F.col("hour") == h.hour) & (F.col("time") >= F.timestamp_micros(F.lit(h.first)))
+                 & (F.col("time") < F.timestamp_micros(F.lit(h.last + end))) for h in hours]
+        return inside & reduce(or_, spans)
+
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest count of every patient and window."""
         return self.totals.current(spark, ["signame", "window_start"]).select("signame", "window_start", "samples")

@@ -13,7 +13,9 @@ from pulseframe.operators.records import sampling_rates
 from pulseframe.operators.segments import lead_segments
 from pulseframe.streaming import heart_rate as hrs
 from pulseframe.streaming import live
+from pulseframe.streaming import parts as parts_module
 from pulseframe.streaming.ingest import ingest_stream
+from pulseframe.streaming.parts import GROUPS, CurrentRows
 from pulseframe.streaming.sources import RATE_SCHEMA, read_message_stream
 from pulseframe.streaming.store import SAMPLE_COLUMNS, SampleStore
 
@@ -120,13 +122,28 @@ def test_live_latest_hr_equals_batch(spark, sf_small):
         rates.where(F.col("id") % 3 == frac).coalesce(1).write.parquet(os.path.join(landing, f"r{i}"))
     stream = spark.readStream.schema(RATE_SCHEMA).option("recursiveFileLookup", "true") \
         .option("maxFilesPerTrigger", 1).parquet(landing)
-    sink = live.UpsertLog(f"{work}/updates")
+    sink = CurrentRows(f"{work}/current", "signame")
     live.latest_hr_stream(stream, sink, f"{work}/ckpt", trigger=ONCE).awaitTermination()
-    got = sink.current(spark, ["signame"]).select("signame", "time", "batchnum", "avg_hr")
+    got = sink.current(spark).select("signame", "time", "batchnum", "avg_hr")
     want = monitor.latest_hr(rates)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_current_rows_keep_their_size(spark, monkeypatch):
+    monkeypatch.setattr(parts_module, "VERSIONS", 2)
+    path = tempfile.mkdtemp(prefix="current-", dir="/tmp") + "/rows"
+    sink = CurrentRows(path, "signame")
+    assert sink.current(spark) is None
+    for i in range(6):
+        if i == 4:
+            sink = CurrentRows(path, "signame")  # a restart
+        sink(spark.createDataFrame([("all", i), (f"p{i}", i)], "signame string, v long"), i)
+    sink(spark.createDataFrame([], "signame string, v long"), 6)
+    assert {tuple(r) for r in sink.current(spark).collect()} == {("all", 5)} | {(f"p{i}", i) for i in range(6)}
+    versions = [len(os.listdir(f"{path}/{p}")) for p in os.listdir(path) if p.startswith("part=")]
+    assert len(versions) <= GROUPS and max(versions) <= 4  # two of each run
+
+
 def test_stream_rates_equal_batch_for_late_samples_and_restarts(spark, sf_tiny, tiny_topic):
     raw, parts = tiny_topic
     work = tempfile.mkdtemp(prefix="hr-", dir="/tmp")
