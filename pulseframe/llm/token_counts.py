@@ -24,6 +24,8 @@ _PRE_TOKEN = re.compile(rf"{SPACE}?[^\s{SPACE}]+|{SPACE}|\s")
 #: Counts kept from earlier texts; beyond this many a task starts afresh.
 MAX_KEPT = 1_000_000
 
+_UNKNOWN = object()
+
 
 def read_vocabulary(path: str) -> dict[str, float]:
     """Log chances of the pieces of a SentencePiece vocabulary, falling with their rank by Zipf's law."""
@@ -66,8 +68,8 @@ class SegmentTrie:
         """Forward score and token count of text[:end] from those of its beginnings; of equal scores the fewest tokens win."""
         best, count = None, 0
         for start in range(end - 1, -1, -1):
-            own = self.tails.get(text[start:end], 0)
-            if own == 0:
+            own = self.tails.get(text[start:end], _UNKNOWN)
+            if own is _UNKNOWN:
                 break  # no piece ends this way
             if own is not None:
                 own += scores[start]

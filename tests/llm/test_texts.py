@@ -65,6 +65,11 @@ def test_components_of_a_path(spark):
     assert {r.node: r.component for r in components(links).collect()} == {**{i: 5 for i in range(5, 41)}, 90: 90, 100: 90}
 
 
+def test_pieces_with_score_zero_count_as_pieces():
+    trie = token_counts.SegmentTrie({"a": -1.0, "b": -1.0, "ab": 0.0, "aba": -5.0})
+    assert trie.count_texts(["ab", "abab", "aba"]) == [1, 2, 2]
+
+
 def test_token_counts_match_plain_segmentation():
     pieces = {"▁": -1.0, "a": -3.0, "b": -3.0, "ab": -4.0, "▁ab": -4.5, "abab": -5.0, "ba": -3.5, "é": -6.0}
 
