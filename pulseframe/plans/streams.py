@@ -16,7 +16,7 @@ from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.operators.monitor import latest_hr
 from pulseframe.operators.records import sampling_rates
 from pulseframe.session import scratch_path
-from pulseframe.sources.tables import METADATA_DOCS, MESSAGES, RATES, SAMPLES, read_table, table_path
+from pulseframe.sources.tables import METADATA_DOCS, MESSAGES, RATES, SAMPLES, read_table, stream_path, table_path
 from pulseframe.streaming import heart_rate as hrs
 from pulseframe.streaming import live
 from pulseframe.streaming.ingest import ingest_stream
@@ -28,7 +28,7 @@ ONCE = {"availableNow": True}
 
 
 def _topic(spark: SparkSession, base: str) -> DataFrame:
-    return read_message_stream(spark, "parquet", {"pathGlobFilter": f"{MESSAGES}.parquet"}, path=base)
+    return read_message_stream(spark, "parquet", path=stream_path(base, MESSAGES))
 
 
 def ingest_sample_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_sample_counts(spark: SparkSession, base: str, work: str | None = None
 def live_latest_hr(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Each patient's current average rate, maintained as rate rows arrive."""
     work = work or scratch_path(spark, "live-hr")
-    rates = read_table_stream(spark, base, RATE_SCHEMA, glob=f"{RATES}.parquet")
+    rates = read_table_stream(spark, stream_path(base, RATES), RATE_SCHEMA)
     sink = CurrentRows(f"{work}/current", "signame")
     live.latest_hr_stream(rates, sink, f"{work}/checkpoint", trigger=ONCE).awaitTermination()
     found = sink.current(spark)
@@ -65,7 +65,7 @@ def live_rate_alerts(spark: SparkSession, base: str, work: str | None = None) ->
     """Alerts for patients whose heart rate stays too fast or too slow, updated as readings arrive in any order."""
     work = work or scratch_path(spark, "alerts")
     sink = live.RateAlerts(work)
-    rates = read_table_stream(spark, base, RATE_SCHEMA, glob=f"{RATES}.parquet")
+    rates = read_table_stream(spark, stream_path(base, RATES), RATE_SCHEMA)
     live.rate_alert_stream(rates, sink, f"{work}/checkpoint", trigger=ONCE).awaitTermination()
     found = sink.current(spark)
     return join_runs(hourly_runs(read_table(spark, base, RATES).limit(0))) if found is None else found
@@ -101,4 +101,7 @@ def preview_batches(spark: SparkSession, base: str, work: str | None = None) ->
     work = work or scratch_path(spark, "preview")
     sink = live.PreviewSink(f"{work}/preview", 10)
     live.preview_stream(_topic(spark, base), sink, f"{work}/checkpoint", trigger=ONCE).awaitTermination()
-    return spark.read.parquet(f"{work}/preview")
+    found = sink.kept(spark)
+    if found is not None:
+        return found
+    return spark.createDataFrame([], "kafka_partition int, kafka_offset long, broker_time timestamp, signame string, time timestamp, ecg1 double, ecg2 double, ecg3 double, batch_id long")

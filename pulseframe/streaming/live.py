@@ -17,6 +17,7 @@ from pulseframe.functions.timecols import MICROS_PER_SECOND, bucket_index, bucke
 from pulseframe.operators import messages as msg
 from pulseframe.operators.alerts import HOUR, hourly_runs, join_runs
 from pulseframe.streaming.parts import CurrentRows, ReplacedParts
+from pulseframe.streaming.store import _exists
 
 MOST_SPANS = 50
 
@@ -115,6 +116,10 @@ class PreviewSink:
         head.write.mode("append").parquet(self.path)
         head.unpersist()
 
+    def kept(self, spark: SparkSession) -> DataFrame | None:
+        """The rows printed so far; None before the first batch."""
+        return spark.read.parquet(self.path) if _exists(spark, self.path) else None
+
 
 def preview_stream(messages: DataFrame, sink: PreviewSink, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:

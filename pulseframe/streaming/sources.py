@@ -32,7 +32,7 @@ def read_message_stream(spark: SparkSession, fmt: str = "kafka", options: dict |
 
     ``fmt="kafka"`` subscribes with ``options`` (``kafka.bootstrap.servers``,
     ``subscribe``); a file format (``parquet``) reads landed topic files with
-    the same schema, e.g. ``options={"pathGlobFilter": "ecg_messages.parquet"}``.
+    the same schema from ``path``, a folder or a pattern.
     """
     reader = spark.readStream.options(**(options or {}))
     if fmt == "kafka":

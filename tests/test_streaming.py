@@ -1,5 +1,8 @@
+import glob
 import os
+import shutil
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -11,12 +14,13 @@ from pulseframe.operators import monitor
 from pulseframe.operators.detection import heart_rates
 from pulseframe.operators.records import sampling_rates
 from pulseframe.operators.segments import lead_segments
+from pulseframe.plans import streams
 from pulseframe.streaming import heart_rate as hrs
 from pulseframe.streaming import live
 from pulseframe.streaming import parts as parts_module
 from pulseframe.streaming.ingest import ingest_stream
 from pulseframe.streaming.parts import GROUPS, CurrentRows
-from pulseframe.streaming.sources import RATE_SCHEMA, read_message_stream
+from pulseframe.streaming.sources import MESSAGE_SCHEMA, RATE_SCHEMA, read_message_stream
 from pulseframe.streaming.store import SAMPLE_COLUMNS, SampleStore
 
 ONCE = {"availableNow": True}
@@ -113,6 +117,35 @@ def test_stream_counts_keep_late_messages_over_a_restart(spark, tiny_topic):
     assert got == {"11:00:00": 1, "11:10:00": 1, "12:00:00": 2}
 
 
+def _topic_table(spark, messages, files):
+    """A base folder whose message table is one file, or a folder of ``files`` files."""
+    base = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    rows = [("ecg", 0, i, datetime(2024, 3, 4, 12), None, m) for i, m in enumerate(messages)]
+    folder = f"{base}/{'' if files > 1 else 'landed-'}ecg_messages.parquet"
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(files).write.parquet(folder)
+    if files == 1:
+        shutil.copy(glob.glob(f"{folder}/part-*")[0], f"{base}/ecg_messages.parquet")
+    return base
+
+
+# Made up for the test: the second message is sent twice and the last one is broken.
+MESSAGES = [f"p1,2024-03-04 12:00:0{s}+00:00,0.1,0.2,0.3" for s in (1, 2, 2)] + ["p1,broken"]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_preview_reads_a_table_of_one_or_many_files(spark, files):
+    got = streams.preview_batches(spark, _topic_table(spark, MESSAGES, files))
+    assert sorted(r.time.second for r in got.collect()) == [1, 2, 2]
+
+
+@pytest.mark.parametrize("job", [streams.live_latest_hr, streams.live_rate_alerts])
+def test_rate_streams_read_a_folder(spark, job):
+    base = tempfile.mkdtemp(prefix="rates-", dir="/tmp")
+    rows = [(i, i, datetime(2024, 3, 4, 12, i), "p1", 150.0, 150.0, 150.0) for i in range(4)]
+    spark.createDataFrame(rows, RATE_SCHEMA).repartition(2).write.parquet(f"{base}/hr_readings.parquet")
+    assert [r.signame for r in job(spark, base).collect()] == ["p1"]
+
+
 def test_live_latest_hr_equals_batch(spark, sf_small):
     work = tempfile.mkdtemp(prefix="live-", dir="/tmp")
     rates = spark.read.parquet(f"{sf_small}/hr_readings.parquet")
