@@ -48,7 +48,8 @@ def stream_sample_counts(spark: SparkSession, base: str, work: str | None = None
     work = work or scratch_path(spark, "counts")
     sink = live.SampleCounts(work)
     live.sample_count_stream(_topic(spark, base), sink, f"{work}/checkpoint", trigger=ONCE).awaitTermination()
-    return sink.current(spark)
+    found = sink.current(spark)
+    return spark.createDataFrame([], "signame string, window_start timestamp, samples long") if found is None else found
 
 
 def live_latest_hr(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

@@ -31,8 +31,10 @@ class UpsertLog:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_pf_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
 
-    def current(self, spark: SparkSession, key) -> DataFrame:
-        """The latest row per key."""
+    def current(self, spark: SparkSession, key) -> DataFrame | None:
+        """The latest row per key; None before the first write."""
+        if not _exists(spark, self.path):
+            return None
         key = list(key)
         log = spark.read.parquet(self.path)
         values = [c for c in log.columns if c not in key and c != "_pf_batch"]
@@ -90,9 +92,10 @@ class SampleCounts:
                  & (F.col("time") < F.timestamp_micros(F.lit(h.last + end))) for h in hours]
         return inside & reduce(or_, spans)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest count of every patient and window."""
-        return self.totals.current(spark, ["signame", "window_start"]).select("signame", "window_start", "samples")
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        """The latest count of every patient and window; None before the first valid message."""
+        found = self.totals.current(spark, ["signame", "window_start"])
+        return None if found is None else found.select("signame", "window_start", "samples")
 
 
 def sample_count_stream(messages: DataFrame, sink: SampleCounts, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -138,6 +138,17 @@ def test_preview_reads_a_table_of_one_or_many_files(spark, files):
     assert sorted(r.time.second for r in got.collect()) == [1, 2, 2]
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_sample_counts_read_a_table_of_one_or_many_files(spark, files):
+    got = streams.stream_sample_counts(spark, _topic_table(spark, MESSAGES, files))
+    assert [(r.signame, r.samples) for r in got.collect()] == [("p1", 2)]
+
+
+def test_sample_counts_without_a_valid_message(spark):
+    got = streams.stream_sample_counts(spark, _topic_table(spark, ["p1,broken"], 1))
+    assert got.columns == ["signame", "window_start", "samples"] and got.count() == 0
+
+
 @pytest.mark.parametrize("job", [streams.live_latest_hr, streams.live_rate_alerts])
 def test_rate_streams_read_a_folder(spark, job):
     base = tempfile.mkdtemp(prefix="rates-", dir="/tmp")
