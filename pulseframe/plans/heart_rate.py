@@ -32,7 +32,7 @@ def _fs(spark: SparkSession, base: str) -> DataFrame:
 def bandpass_filter_leads(spark: SparkSession, base: str) -> DataFrame:
     """Every lead segment of patients with a sampling rate, band-passed 3-45 Hz."""
     segs = lead_segments(read_table(spark, base, SAMPLES)).join(_fs(spark, base), "signame")
-    return segs.select("signame", "window_start", "lead", "fs", "n", dt.bandpass("signal", "fs").alias("filtered"))
+    return dt.in_small_batches(segs).select("signame", "window_start", "lead", "fs", "n", dt.bandpass("signal", "fs").alias("filtered"))
 
 
 def detect_r_peaks(spark: SparkSession, base: str) -> DataFrame:

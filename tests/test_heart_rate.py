@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,18 @@ def test_flat_lead_gives_no_rate(spark):
     assert (row.hr1, row.hr2, row.hr3) == (-1.0, -1.0, -1.0)
 
 
+def test_python_gets_few_long_segments_at_once(spark, pulse):
+    df, fs = pulse
+    detection.heart_rates(lead_segments(df).join(fs, "signame"))
+
+    @F.pandas_udf("long")
+    def values_at_once(signal: pd.Series) -> pd.Series:
+        return pd.Series([sum(map(len, signal))] * len(signal))
+
+    long = spark.range(0, 40, 1, 1).select(F.array_repeat(F.col("id").cast("double"), 60_000).alias("signal"))
+    assert long.select(F.max(values_at_once("signal"))).first()[0] <= 10 * 60_000
+
+
 def _synthetic_ecg(fs, seconds, seed):
     # Made-up ECG: narrow R wave, wide T wave, noise, baseline drift, uneven intervals.
     rng = np.random.default_rng(seed)
