@@ -23,9 +23,11 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
     Rows sharing that key are identical copies. Grouping is on the key only
     (values are carried, never grouped on, so a lead of -0.0 keeps its sign).
+    Copies are few, so messages are dealt out by key before they are compared;
+    looking for copies in each file first would sort whole files in memory.
     """
     keys = [c for c in MESSAGE_KEY if c in messages.columns]
-    return messages.dropDuplicates(keys)
+    return messages.repartition(*keys).dropDuplicates(keys)
 
 
 def classify_messages(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -104,9 +106,14 @@ def late_messages(valid: DataFrame, seconds: float = 10) -> DataFrame:
 
 
 def replayed_messages(valid: DataFrame) -> DataFrame:
-    """Per patient: valid messages, distinct sample times and the repeats between them."""
-    counts = valid.groupBy("signame").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("time").alias("samples"))
+    """Per patient: valid messages, distinct sample times and the repeats between them.
+
+    Sample times are dealt to a given number of parts, which Spark does not merge
+    into a few large ones, so that the times in one task stay few.
+    """
+    parts = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    times = valid.select("signame", "time").repartition(parts, "signame", "time").groupBy("signame", "time").count()
+    counts = times.groupBy("signame").agg(F.sum("count").alias("messages"), F.count(F.lit(1)).alias("samples"))
     return counts.withColumn("replays", F.col("messages") - F.col("samples"))
 
 

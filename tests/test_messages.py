@@ -63,6 +63,12 @@ def test_each_rule_rejects_only_its_row(spark):
     assert parsed[11].time.second == 6
 
 
+def test_files_are_not_sorted_whole_to_find_copies(spark, sf_small):
+    plan = pm.replayed_messages(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    reading = plan[plan.rindex("Exchange"):]
+    assert "Scan parquet" in reading and "Aggregate" not in reading and "Sort" not in reading
+
+
 def test_time_offset_is_applied(spark):
     df = _messages(spark, ["p1,2024-03-03 19:00:13.625000-05:00,1,2,3"])
     row = msg.parse_messages(df).collect()[0]
